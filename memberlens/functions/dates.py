@@ -84,7 +84,7 @@ def yymmdd(d: Column) -> Column:
 
 def shard_date(shard: Column) -> Column:
     """Date of a ``yymmdd`` shard text; null when the text is not a date."""
-    return F.try_to_date(shard, F.lit("yyMMdd"))
+    return F.try_to_date(shard, "yyMMdd")
 
 
 # ---- Python twins, used to fold report parameters into literals ---------------------
@@ -137,3 +137,21 @@ def window_mondays(d: Column, days_before: int = 30) -> Column:
     """
     first = F.date_add(monday_start(d), 7)
     return F.sequence(first, F.date_add(d, days_before), F.expr("interval 7 days"))
+
+
+def local_ts_between(ts: Column, lo: datetime, hi: datetime,
+                     tz: str = LOCAL_TZ, offset: timedelta = LOCAL_OFFSET) -> Column:
+    """``lo <= local wall clock of ts <= hi`` for zone-less local datetimes ``lo``, ``hi``.
+
+    Stated on the raw UTC instant as well, so the range reaches the Parquet reader.
+    """
+    lo_utc = lo.replace(tzinfo=timezone.utc) - offset
+    hi_utc = hi.replace(tzinfo=timezone.utc) - offset
+    wall = local_ts(ts, tz)
+    return (ts.isNotNull() & (ts >= F.lit(lo_utc)) & (ts <= F.lit(hi_utc))
+            & (wall >= ntz_literal(lo)) & (wall <= ntz_literal(hi)))
+
+
+def ntz_literal(value: datetime) -> Column:
+    """A zone-less timestamp literal, independent of any time zone setting."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

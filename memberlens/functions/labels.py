@@ -97,7 +97,7 @@ def is_listed_active(type_: Column) -> Column:
 def written_date(text: Column) -> Column:
     """The first dd/mm/yyyy text read as a date; null when absent or not a real date."""
     found = F.regexp_extract(text, WRITTEN_DATE_PATTERN, 1)
-    return F.try_to_date(F.nullif(found, F.lit("")), F.lit("dd/MM/yyyy"))
+    return F.try_to_date(F.nullif(found, F.lit("")), "dd/MM/yyyy")
 
 
 def written_deadline(text: Column) -> Column:

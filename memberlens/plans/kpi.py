@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.functions.dates import local_date, local_date_between, local_date_equals, local_ts
@@ -101,12 +101,12 @@ def package_members_yesterday_metrics(t: ShopTables, as_of: date) -> DataFrame:
 
 # ---- express deliveries ----------------------------------------------------------------
 
-def express_deliveries(t: ShopTables, day_from: date | None, day_to: date | None,
+def express_deliveries(t: ShopTables, delivered_in: Column,
                        in_stock_same_region: bool) -> DataFrame:
     """Express order deliveries with their warehouse code and on-time flag.
 
     Orders: shipping plan 3, not virtual (0 or null), with a real processing warehouse.
-    Deliveries: local delivery date within [day_from, day_to].  The deadline is the local
+    Deliveries: rows of ``delivery_order`` meeting ``delivered_in``.  The deadline is the local
     commitment time (express orders never read the shipping text); rows without one
     are dropped.  With ``in_stock_same_region`` only in-stock orders shipped within the
     warehouse's own region count, and the warehouse must exist.
@@ -123,9 +123,8 @@ def express_deliveries(t: ShopTables, day_from: date | None, day_to: date | None
                               & F.col("shipping_region_id").isNotNull())
     orders = orders.select("entity_id", "increment_id", "processing_warehouse_id",
                            "shipping_region_id", "delivery_commitment_time")
-    deliveries = t.delivery_order.where(
-        local_date_between(F.col("actual_delivery"), day_from, day_to)
-    ).select("order_id", "actual_delivery")
+    deliveries = (t.delivery_order.where(F.col("actual_delivery").isNotNull() & delivered_in)
+                  .select("order_id", "actual_delivery"))
     warehouses = broadcast_if_small(
         t.warehouse_dim.select(F.col("id").alias("wh_id"), "code", "region_id"))
     pairs = orders.join(deliveries, orders["entity_id"] == deliveries["order_id"])
@@ -155,7 +154,8 @@ def _codes_with_ontime(deliveries: DataFrame) -> DataFrame:
 
 def ontime_express_yesterday_metrics(t: ShopTables, as_of: date) -> DataFrame:
     y = as_of - days(1)
-    codes = _codes_with_ontime(express_deliveries(t, y, y, in_stock_same_region=True))
+    codes = _codes_with_ontime(express_deliveries(t, local_date_equals(F.col("actual_delivery"), y),
+                                                   in_stock_same_region=True))
     overall = codes.agg(F.sum("on_time").alias("on_time"), F.sum("total").alias("total"))
     share = overall.where(F.col("total").isNotNull()).select(
         F.lit("D_Percentage on-time (daily)").alias("Metrics"),
@@ -174,7 +174,8 @@ def ontime_express_yesterday_metrics(t: ShopTables, as_of: date) -> DataFrame:
 
 def express_delivered_yesterday_metrics(t: ShopTables, as_of: date) -> DataFrame:
     y = as_of - days(1)
-    codes = _codes_with_ontime(express_deliveries(t, y, y, in_stock_same_region=False))
+    codes = _codes_with_ontime(express_deliveries(t, local_date_equals(F.col("actual_delivery"), y),
+                                                   in_stock_same_region=False))
     return codes.agg(F.sum("total").cast("double").alias("num")).select(
         F.lit("E0.1_ordered (daily)").alias("Metrics"), "num")
 
