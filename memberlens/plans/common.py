@@ -29,10 +29,10 @@ def days(n: int) -> timedelta:
     return timedelta(days=n)
 
 
-def reference_sql(name: str) -> str:
+def reference_sql(name: str, package: str = "memberlens.plans") -> str:
     """The DuckDB reference SQL stored beside a report, used to test the Spark plan.
 
     The text reads the raw tables under their own names and derives the reporting day
     the same way the reports do by default (newest snapshot day).
     """
-    return (resources.files("memberlens.plans") / f"{name}.sql").read_text(encoding="utf-8")
+    return (resources.files(package) / f"{name}.sql").read_text(encoding="utf-8")
