@@ -1,12 +1,14 @@
 """Approximate reports: sketch-based distinct counts and quantiles.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and quantiles its
-Greenwald-Khanna sketch (``percentile_approx``); both merge partial sketches per task
+Distinct counts use Spark's DataSketches HLL sketches (``hll_sketch_agg``) and quantiles
+its Greenwald-Khanna sketch (``percentile_approx``); both merge partial sketches per task
 before the shuffle, so memory per group is fixed however many rows the group holds.
 
-Error budgets: ``rsd`` is the relative standard deviation of a count, so 0.005 keeps a
-count within 2% at four standard deviations and 0.01 within 3% at three; an accuracy of
-10,000 keeps a quantile's rank within 1/10,000 of the requested one.
+Error budgets: an HLL sketch with ``2**lg_k`` buckets has a relative standard error of
+about ``1.04 / sqrt(2**lg_k)``: lg_k 16 gives 0.4% (2% is five standard errors) and
+lg_k 14 gives 0.8% (3% is almost four).  Small groups stay in the sketch's exact list
+mode, so a count of a few dozen keys is not off by a collision.  An accuracy of 10,000
+keeps a quantile's rank within 1/10,000 of the requested one.
 """
 
 from __future__ import annotations
@@ -20,16 +22,22 @@ from memberlens.operators.joins import broadcast_if_small
 from memberlens.plans.traffic import landing_counts, session_landing
 from memberlens.sources.tables import as_tables
 
-VISITS_RSD = 0.01
-BUYERS_RSD = 0.005
+VISITS_LG_K = 14
+BUYERS_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 
 
+def sketch_count(column, lg_k: int):
+    """Approximate distinct non-null values of ``column`` through an HLL sketch."""
+    col = F.col(column) if isinstance(column, str) else column
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
 def approx_weekly_landing_visits(spark: SparkSession, source) -> DataFrame:
     """Landing-page visits per ISO week and entry-path class over all shards, approximate."""
     t = as_tables(spark, source)
     per_session = session_landing(t.web_session, iso_key_padded(shard_date(F.col("shard"))))
-    return landing_counts(per_session, lambda c: F.approx_count_distinct(c, VISITS_RSD))
+    return landing_counts(per_session, lambda c: sketch_count(c, VISITS_LG_K))
 
 
 def approx_distinct_buyers_daily(spark: SparkSession, source) -> DataFrame:
@@ -37,9 +45,9 @@ def approx_distinct_buyers_daily(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     orders = t.shop_order.where(is_completed(F.col("status")))
     return (orders.groupBy(local_date(F.col("created_at")).alias("local_date"))
-            .agg(F.approx_count_distinct("customer_id", BUYERS_RSD).alias("buyers"),
-                 F.approx_count_distinct(order_number(F.col("original_increment_id"),
-                                                      F.col("increment_id")), BUYERS_RSD)
+            .agg(sketch_count(F.col("customer_id"), BUYERS_LG_K).alias("buyers"),
+                 sketch_count(order_number(F.col("original_increment_id"),
+                                           F.col("increment_id")), BUYERS_LG_K)
                  .alias("orders")))
 
 
