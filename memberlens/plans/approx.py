@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from memberlens.functions.dates import iso_key, iso_key_padded, local_date, shard_date
 from memberlens.functions.labels import EXPRESS_PLAN, is_completed, order_number
-from memberlens.operators.joins import broadcast_if_small
 from memberlens.plans.traffic import landing_counts, session_landing
 from memberlens.sources.tables import as_tables
 
@@ -59,9 +58,9 @@ def approx_delivery_delay_quantiles(spark: SparkSession, source) -> DataFrame:
               .select("entity_id", "increment_id", "created_at", "processing_warehouse_id"))
     deliveries = (t.delivery_order.where(F.col("actual_delivery").isNotNull())
                   .select("order_id", "actual_delivery"))
-    warehouses = t.warehouse_dim.select(F.col("id").alias("wh_id"), "code")
+    warehouses = t.dimension("warehouse_dim").select(F.col("id").alias("wh_id"), "code")
     pairs = (orders.join(deliveries, F.col("entity_id") == F.col("order_id"))
-             .join(broadcast_if_small(warehouses),
+             .join(warehouses,
                    F.col("processing_warehouse_id") == F.col("wh_id"), "left"))
     hours = (F.unix_micros(F.col("actual_delivery")) - F.unix_micros(F.col("created_at"))) / 3.6e9
     rows = pairs.select(

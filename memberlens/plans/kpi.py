@@ -2,8 +2,8 @@
 
 "today" is the reporting day ``as_of`` (local date) and ``y`` the day before.  Each group
 of metrics is its own function returning ``(Metrics string, num double)`` rows; the sheet
-is their union.  Metrics differ in what they give on an empty day, as the sheet always
-did: some always give a row (0, or null), some give no row at all.
+is their union.  Metrics differ in what they give on an empty day: some always give a
+row (0, or null), some give no row at all.
 
 Plan notes:
 
@@ -27,7 +27,7 @@ from memberlens.functions.labels import (
     EXPRESS_PLAN, is_card, is_listed_active, is_other_payment,
 )
 from memberlens.operators.aggregates import distinct_flag_counts, metric_rows, union_all
-from memberlens.operators.joins import broadcast_if_small, null_aware_anti_join
+from memberlens.operators.joins import null_aware_anti_join
 from memberlens.plans.common import days, setup
 from memberlens.sources.tables import ShopTables
 
@@ -125,8 +125,8 @@ def express_deliveries(t: ShopTables, delivered_in: Column,
                            "shipping_region_id", "delivery_commitment_time")
     deliveries = (t.delivery_order.where(F.col("actual_delivery").isNotNull() & delivered_in)
                   .select("order_id", "actual_delivery"))
-    warehouses = broadcast_if_small(
-        t.warehouse_dim.select(F.col("id").alias("wh_id"), "code", "region_id"))
+    warehouses = (
+        t.dimension("warehouse_dim").select(F.col("id").alias("wh_id"), "code", "region_id"))
     pairs = orders.join(deliveries, orders["entity_id"] == deliveries["order_id"])
     if in_stock_same_region:
         pairs = pairs.join(warehouses, (F.col("processing_warehouse_id") == F.col("wh_id"))
@@ -156,20 +156,21 @@ def ontime_express_yesterday_metrics(t: ShopTables, as_of: date) -> DataFrame:
     y = as_of - days(1)
     codes = _codes_with_ontime(express_deliveries(t, local_date_equals(F.col("actual_delivery"), y),
                                                    in_stock_same_region=True))
+    # Both aggregates read the same per-code result (one shuffle, reused); the region
+    # label is attached after that aggregate so no filter is pushed below it.
+    region = F.lit(None).cast("string")
+    for metric, group in reversed(REGION_METRICS):
+        region = F.when(F.col("code").isin(*group), F.lit(metric)).otherwise(region)
     overall = codes.agg(F.sum("on_time").alias("on_time"), F.sum("total").alias("total"))
     share = overall.where(F.col("total").isNotNull()).select(
         F.lit("D_Percentage on-time (daily)").alias("Metrics"),
         F.round(F.lit(100.0) * F.col("on_time") / F.col("total"), 2).alias("num"))
     total = overall.select(F.lit("E0_deliveries (daily)").alias("Metrics"),
                            F.col("total").cast("double").alias("num"))
-    regions = [
-        codes.where(F.col("code").isin(*group))
-        .agg(F.sum("total").cast("double").alias("num"))
-        .where(F.col("num").isNotNull())
-        .select(F.lit(metric).alias("Metrics"), "num")
-        for metric, group in REGION_METRICS
-    ]
-    return union_all([share, total, *regions])
+    regions = (codes.select(region.alias("Metrics"), "total")
+               .where(F.col("Metrics").isNotNull())
+               .groupBy("Metrics").agg(F.sum("total").cast("double").alias("num")))
+    return union_all([share, total, regions])
 
 
 def express_delivered_yesterday_metrics(t: ShopTables, as_of: date) -> DataFrame:

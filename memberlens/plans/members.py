@@ -51,7 +51,7 @@ def new_subscriptions_by_type(spark: SparkSession, source, as_of: date | None =
     """Weekly new subscriptions per package: new vs returning customer, auto-renewed or not.
 
     A customer is new in the week whose key is its smallest week key over all history
-    (text order, as the rank over the stored key always was); auto-renewed means the
+    (compared as text, so '2019-10' comes before '2019-9'); auto-renewed means the
     subscription's order code has a successful renewal charge.
     """
     t, as_of = setup(spark, source, as_of)

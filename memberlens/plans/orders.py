@@ -25,7 +25,6 @@ from memberlens.functions.dates import (
 from memberlens.functions.labels import (
     CANCELED, DEACTIVE, EXPRESS_PLAN, is_completed, order_number,
 )
-from memberlens.operators.joins import broadcast_if_small
 from memberlens.plans.common import days, setup
 from memberlens.plans.members import active_by_plan, member_week_rows, movement, week_slice
 from memberlens.sources.tables import ShopTables, as_tables
@@ -118,8 +117,8 @@ def weekly_orders_per_subscriber(t: ShopTables, as_of: date, express_only: bool,
     weekly movement table, which may be passed in as stored).
 
     Each member-week carries its greatest plan code and first-month flag over the week's
-    days (the report's earlier form took them per order from the same rows), so the
-    member table is one row per member and week before it meets the orders.
+    days, so the member table is one row per member and week before it meets the orders
+    (the same result as joining every member-day row and regrouping per order).
     """
     rows = member_week_rows(t, as_of)
     week_sub = (rows.groupBy("customer_id", "cus_backend_id", "Y_W", "window_start")
@@ -206,7 +205,7 @@ def warehouse_orders_daily(spark: SparkSession, source) -> DataFrame:
                     .alias("express_orders"),
                     F.countDistinct(F.when(F.col("status") == CANCELED, no))
                     .alias("canceled_orders")))
-    warehouses = broadcast_if_small(t.warehouse_dim.select(F.col("id").alias("wh_id"), "code"))
+    warehouses = (t.dimension("warehouse_dim").select(F.col("id").alias("wh_id"), "code"))
     return (per_day.join(warehouses, F.col("processing_warehouse_id") == F.col("wh_id"), "left")
             .select("local_date", "processing_warehouse_id", "code", "orders", "buyers",
                     "express_orders", "canceled_orders"))

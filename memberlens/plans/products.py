@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.operators.joins import broadcast_if_small
 from memberlens.sources.tables import as_tables
 
 FAST_DELIVERY_ATTRIBUTE = "support_p2h_delivery"
@@ -28,8 +27,8 @@ def eligible_products_by_warehouse(spark: SparkSession, source) -> DataFrame:
     stock = (t.stock_item.where(F.col("qty_available") >= MIN_QTY)
              .select("warehouse_id", "product_id")
              .join(eligible, F.col("product_id") == F.col("e_product"), "left_semi"))
-    warehouses = broadcast_if_small(
-        t.warehouse_dim.select(F.col("id").alias("wh_id"), "name", "code"))
+    warehouses = (
+        t.dimension("warehouse_dim").select(F.col("id").alias("wh_id"), "name", "code"))
     products = t.product_dim.select(F.col("product_id").alias("p_product"), "seller_id")
     joined = (stock.join(warehouses, F.col("warehouse_id") == F.col("wh_id"), "left")
               .join(products, F.col("product_id") == F.col("p_product"), "left"))

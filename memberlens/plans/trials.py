@@ -36,7 +36,7 @@ def trial_joins_by_platform(spark: SparkSession, source, as_of: date | None = No
     """Distinct trial customers per UTC ISO week (padded) and stored platform text.
 
     Rows are chosen by their local sign-up date (the Sunday-based seven-week window up
-    to as_of), but grouped by the ISO week of the UTC instant, as the sheet always did.
+    to as_of), but grouped by the ISO week of the UTC instant.
     """
     t, as_of = setup(spark, source, as_of)
     rows = t.trial_registration.where(

@@ -68,6 +68,7 @@ class ShopTables:
         self.paths = dict(paths or {})
         self.check = check
         self._cache: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
         return self.paths.get(name, f"{self.root}/{name}.parquet")
@@ -77,6 +78,17 @@ class ShopTables:
             self._cache[name] = read_table(self.spark, self.path(name), name, self.check)
         return self._cache[name]
 
+    def dimension(self, name: str, max_rows: int = 1_000_000) -> DataFrame:
+        """A dimension table, marked for broadcast when it holds at most ``max_rows`` rows.
+
+        The size check reads at most ``max_rows + 1`` rows and is done once per table;
+        a larger table is returned unmarked and joined by a shuffle.
+        """
+        df = self.table(name)
+        if name not in self._small:
+            self._small[name] = df.limit(max_rows + 1).count() <= max_rows
+        return F.broadcast(df) if self._small[name] else df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)
@@ -99,10 +111,12 @@ class ShopTables:
 
     def latest_snapshot_day(self) -> date:
         """The newest day of the membership snapshot: the default reporting day."""
-        value = self.table("member_snapshot").agg(F.max("date")).first()[0]
-        if value is None:
-            raise ValueError("member_snapshot is empty; pass as_of explicitly")
-        return value
+        if "_latest_day" not in self.__dict__:
+            value = self.table("member_snapshot").agg(F.max("date")).first()[0]
+            if value is None:
+                raise ValueError("member_snapshot is empty; pass as_of explicitly")
+            self.__dict__["_latest_day"] = value
+        return self.__dict__["_latest_day"]
 
 
 def as_tables(spark: SparkSession, source) -> ShopTables:
