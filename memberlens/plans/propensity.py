@@ -29,6 +29,11 @@ SETTLE_DAYS = 60
 CATEGORICAL = ["pay", "platform_class", "source_class", "weekday"]
 
 
+def category(text):
+    """A category name for the encoders: missing or empty text becomes 'unknown'."""
+    return F.coalesce(F.nullif(text, F.lit("")), F.lit("unknown"))
+
+
 def trial_features(t: ShopTables) -> DataFrame:
     """One row per trial customer: first registration's features, registration count
     and ``converted`` (took a paid renewal subscription)."""
@@ -44,9 +49,8 @@ def trial_features(t: ShopTables) -> DataFrame:
             .select("customer_id",
                     local_date(F.col("f.created_at")).alias("registered_on"),
                     payment_class(F.col("f.payment_method")).alias("pay"),
-                    F.coalesce(F.col("f.platform"), F.lit("unknown")).alias("platform_class"),
-                    F.coalesce(F.lower(F.trim(F.col("f.sign_up_source"))), F.lit("unknown"))
-                    .alias("source_class"),
+                    category(F.col("f.platform")).alias("platform_class"),
+                    category(F.lower(F.trim(F.col("f.sign_up_source")))).alias("source_class"),
                     F.dayofweek(wall).cast("string").alias("weekday"),
                     F.hour(wall).cast("double").alias("hour"),
                     F.col("registrations").cast("double").alias("registrations"),
