@@ -1,18 +1,23 @@
 """The daily membership sheet: 34 tagged metrics and their text form.
 
-"today" is the reporting day ``as_of`` (local date) and ``y`` the day before.  Each group
-of metrics is its own function returning ``(Metrics string, num double)`` rows; the sheet
-is their union.  Metrics differ in what they give on an empty day: some always give a
-row (0, or null), some give no row at all.
+"today" is the reporting day (local date) and "yesterday" the day before.  Every metric
+group is built for a whole range of reporting days at once and returns
+``(report_date, Metrics, num)`` rows; the one-day sheet is the range of one day, and a
+backfill of many days is one plan, not one plan per day (each source table is scanned
+once for the range).  Metrics differ in what they give on an empty day: some always give
+a row (0, or null), some give no row at all.
 
 Plan notes:
 
-* each source table is read once per metric group with the date window folded into
-  literals, stated on the raw UTC instant as well so Parquet skips row groups;
-* several distinct counts over one table are computed in one two-step aggregation
-  (``distinct_flag_counts``) rather than one scan per metric;
-* "subscription id NOT IN trial ids" keeps its null rule through ``null_aware_anti_join``;
-* the warehouse dimension is broadcast after a size check; everything else shuffles.
+* day windows are folded into literals and stated on the raw UTC instant as well, so
+  Parquet skips row groups;
+* per-day metrics are grouped by day; cumulative ones ("up to yesterday", "in the last
+  60 days") reduce each customer to one date and count those dates against the days
+  with a sweep (``operators.sweep``), never joining customers to days;
+* several distinct counts over one table share one two-step aggregation
+  (``distinct_flag_counts``); "subscription id NOT IN trial ids" keeps its null rule
+  through ``null_aware_anti_join``; the warehouse dimension is broadcast after a size
+  check, everything else shuffles.
 """
 
 from __future__ import annotations
@@ -22,12 +27,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.functions.dates import local_date, local_date_between, local_date_equals, local_ts
+from memberlens.functions.dates import local_date, local_date_between, local_ts
 from memberlens.functions.labels import (
     EXPRESS_PLAN, is_card, is_listed_active, is_other_payment,
 )
-from memberlens.operators.aggregates import distinct_flag_counts, metric_rows, union_all
+from memberlens.operators.aggregates import distinct_flag_counts, union_all
 from memberlens.operators.joins import null_aware_anti_join
+from memberlens.operators.sweep import count_by_day, day_grid
 from memberlens.plans.common import days, setup
 from memberlens.sources.tables import ShopTables
 
@@ -50,135 +56,187 @@ REGION_METRICS = [
 ]
 
 IN_STOCK = "instock"
+TRIAL_WINDOW_DAYS = 60
 
 
-# ---- trial registrations ---------------------------------------------------------------
+def _per_day(counts: DataFrame, day_col: str, lag: int, labels: dict[str, str],
+             grid: DataFrame, fill: bool = True) -> DataFrame:
+    """Turn per-day count columns into (report_date, Metrics, num) rows.
 
-def trial_joins_yesterday_metrics(t: ShopTables, as_of: date) -> DataFrame:
-    y = as_of - days(1)
-    trials = t.trial_registration.where(local_date_equals(F.col("created_at"), y))
-    counts = distinct_flag_counts(trials, [], "customer_id", {
-        "A0_Free trial join (daily)": F.lit(True),
-        "A1_Free trial join (daily) IOS": F.col("platform") == "mobile-ios",
-        "A2_Free trial join (daily) Android": F.col("platform") == "mobile-android",
-    })
-    return metric_rows(counts, counts.columns)
+    ``counts`` has one row per ``day_col`` value and one column per metric (named by the
+    keys of ``labels``); a reporting day reads the counts of ``day_col = day - lag``.
+    With ``fill`` every (day, metric) of ``grid`` gets a row, 0 when the day had none.
+    """
+    rows = counts.select(
+        F.date_add(F.col(day_col), lag).alias("report_date"),
+        F.inline(F.array(*[F.struct(F.lit(label).alias("Metrics"),
+                                    F.col(column).cast("double").alias("num"))
+                           for column, label in labels.items()])))
+    if not fill:
+        return rows
+    wanted = grid.where(F.col("Metrics").isin(*labels.values()))
+    return (wanted.join(rows, ["report_date", "Metrics"], "left")
+            .select("report_date", "Metrics", F.coalesce(F.col("num"), F.lit(0.0)).alias("num")))
+
+
+def _events(df: DataFrame, key: str, dates: dict[str, Column]) -> DataFrame:
+    """One (Metrics, key_date) event per key and metric: the aggregate date given."""
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        *[expr.alias(f"_d{i}") for i, expr in enumerate(dates.values())])
+    return per_key.select(F.inline(F.array(*[
+        F.struct(F.lit(label).alias("Metrics"), F.col(f"_d{i}").alias("key_date"))
+        for i, label in enumerate(dates)])))
 
 
-def trials_last_60_days_metrics(t: ShopTables, as_of: date) -> DataFrame:
-    trials = t.trial_registration.where(
-        local_date_between(F.col("created_at"), as_of - days(60), None))
-    counts = distinct_flag_counts(trials, [], "customer_id", {
-        "B10_Free trial 60D": F.lit(True),
-        "B11_CC": is_card(F.col("payment_method")),
-        "B12_NCC": is_other_payment(F.col("payment_method")),
+# ---- trial registrations ---------------------------------------------------------------
+
+def trial_joins_yesterday_range(t: ShopTables, first: date, last: date) -> DataFrame:
+    labels = {"a0": "A0_Free trial join (daily)", "a1": "A1_Free trial join (daily) IOS",
+              "a2": "A2_Free trial join (daily) Android"}
+    trials = (t.trial_registration
+              .where(local_date_between(F.col("created_at"), first - days(1), last - days(1)))
+              .select(local_date(F.col("created_at")).alias("day"), "customer_id", "platform"))
+    counts = distinct_flag_counts(trials, ["day"], "customer_id", {
+        "a0": F.lit(True),
+        "a1": F.col("platform") == "mobile-ios",
+        "a2": F.col("platform") == "mobile-android",
+    })
+    return _per_day(counts, "day", 1, labels, day_grid(t.spark, first, last, labels.values()))
+
+
+def trials_last_60_days_range(t: ShopTables, first: date, last: date) -> DataFrame:
+    """Customers with a registration on or after day - 60 (no upper bound): each
+    customer's latest registration date, per payment class, counted against the days."""
+    labels = ["B10_Free trial 60D", "B11_CC", "B12_NCC"]
+    regs = t.trial_registration.where(
+        local_date_between(F.col("created_at"), first - days(TRIAL_WINDOW_DAYS), None)
+    ).select("customer_id", local_date(F.col("created_at")).alias("day"), "payment_method")
+    events = _events(regs, "customer_id", {
+        labels[0]: F.max("day"),
+        labels[1]: F.max(F.when(is_card(F.col("payment_method")), F.col("day"))),
+        labels[2]: F.max(F.when(is_other_payment(F.col("payment_method")), F.col("day"))),
     })
-    return metric_rows(counts, counts.columns)
+    return count_by_day(events, day_grid(t.spark, first, last, labels), ">=", -TRIAL_WINDOW_DAYS)
 
 
 # ---- membership snapshot ---------------------------------------------------------------
 
-def active_members_today_metrics(t: ShopTables, as_of: date) -> DataFrame:
-    listed = t.member_snapshot.where((F.col("date") == F.lit(as_of))
+def active_members_today_range(t: ShopTables, first: date, last: date) -> DataFrame:
+    labels = {"b0": "B0_Active members (current)"}
+    listed = t.member_snapshot.where(F.col("date").between(F.lit(first), F.lit(last))
                                      & is_listed_active(F.col("type")))
-    counts = listed.agg(F.countDistinct("customer_id").alias("B0_Active members (current)"))
-    return metric_rows(counts, counts.columns)
+    counts = listed.groupBy("date").agg(F.countDistinct("customer_id").alias("b0"))
+    return _per_day(counts, "date", 0, labels, day_grid(t.spark, first, last, labels.values()))
 
 
-def package_members_yesterday_metrics(t: ShopTables, as_of: date) -> DataFrame:
-    y = as_of - days(1)
+def package_members_yesterday_range(t: ShopTables, first: date, last: date) -> DataFrame:
     names = [name for _, name in PACKAGE_METRICS]
     label = F.lit(None).cast("string")
     for metric, name in reversed(PACKAGE_METRICS):
         label = F.when(F.col("product_name") == F.lit(name), F.lit(metric)).otherwise(label)
-    listed = t.member_snapshot.where((F.col("date") == F.lit(y))
-                                     & is_listed_active(F.col("type"))
-                                     & F.col("product_name").isin(*names))
-    return (listed.groupBy("product_name")
+    listed = t.member_snapshot.where(
+        F.col("date").between(F.lit(first - days(1)), F.lit(last - days(1)))
+        & is_listed_active(F.col("type")) & F.col("product_name").isin(*names))
+    return (listed.groupBy("date", "product_name")
             .agg(F.countDistinct("customer_id").cast("double").alias("num"))
-            .select(label.alias("Metrics"), "num"))
+            .select(F.date_add(F.col("date"), 1).alias("report_date"),
+                    label.alias("Metrics"), "num"))
 
 
 # ---- express deliveries ----------------------------------------------------------------
 
 def express_deliveries(t: ShopTables, delivered_in: Column,
-                       in_stock_same_region: bool) -> DataFrame:
-    """Express order deliveries with their warehouse code and on-time flag.
+                       in_stock_same_region: bool = False) -> DataFrame:
+    """Express order deliveries with their warehouse code, on-time flag and region flag.
 
     Orders: shipping plan 3, not virtual (0 or null), with a real processing warehouse.
-    Deliveries: rows of ``delivery_order`` meeting ``delivered_in``.  The deadline is the local
-    commitment time (express orders never read the shipping text); rows without one
-    are dropped.  With ``in_stock_same_region`` only in-stock orders shipped within the
-    warehouse's own region count, and the warehouse must exist.
-    Columns: increment_id, code, data_date, ontime.
+    Deliveries: rows of ``delivery_order`` meeting ``delivered_in``.  The deadline is the
+    local commitment time (express orders never read the shipping text); rows without
+    one are dropped.  ``in_region`` marks in-stock orders shipped within the warehouse's
+    own region (the warehouse must exist); ``in_stock_same_region`` keeps only those.
+    Columns: increment_id, code, data_date, ontime, in_region.
     """
     orders = t.shop_order.where(
         (F.col("shipping_plan_id") == EXPRESS_PLAN)
         & (F.col("is_virtual").isNull() | (F.col("is_virtual") == 0))
         & F.col("processing_warehouse_id").isNotNull()
         & (F.col("processing_warehouse_id") != 0)
-        & F.col("delivery_commitment_time").isNotNull())
-    if in_stock_same_region:
-        orders = orders.where((F.col("order_type") == IN_STOCK)
-                              & F.col("shipping_region_id").isNotNull())
-    orders = orders.select("entity_id", "increment_id", "processing_warehouse_id",
-                           "shipping_region_id", "delivery_commitment_time")
+        & F.col("delivery_commitment_time").isNotNull()
+    ).select("entity_id", "increment_id", "processing_warehouse_id", "shipping_region_id",
+             "order_type", "delivery_commitment_time")
     deliveries = (t.delivery_order.where(F.col("actual_delivery").isNotNull() & delivered_in)
                   .select("order_id", "actual_delivery"))
-    warehouses = (
-        t.dimension("warehouse_dim").select(F.col("id").alias("wh_id"), "code", "region_id"))
-    pairs = orders.join(deliveries, orders["entity_id"] == deliveries["order_id"])
-    if in_stock_same_region:
-        pairs = pairs.join(warehouses, (F.col("processing_warehouse_id") == F.col("wh_id"))
-                           & (F.col("shipping_region_id") == F.col("region_id")))
-    else:
-        pairs = pairs.join(warehouses, F.col("processing_warehouse_id") == F.col("wh_id"), "left")
+    warehouses = t.dimension("warehouse_dim").select(F.col("id").alias("wh_id"), "code",
+                                                      "region_id")
+    pairs = (orders.join(deliveries, orders["entity_id"] == deliveries["order_id"])
+             .join(warehouses, F.col("processing_warehouse_id") == F.col("wh_id"), "left"))
     delivered = local_ts(F.col("actual_delivery"))
     deadline = local_ts(F.col("delivery_commitment_time"))
-    return pairs.select(
+    in_region = F.coalesce((F.col("order_type") == IN_STOCK)
+                           & (F.col("shipping_region_id") == F.col("region_id")), F.lit(False))
+    rows = pairs.select(
         "increment_id", "code",
         F.to_date(delivered).alias("data_date"),
         F.when(delivered <= deadline, 1).otherwise(0).alias("ontime"),
+        in_region.alias("in_region"),
     )
+    return rows.where(F.col("in_region")) if in_stock_same_region else rows
 
 
-def _codes_with_ontime(deliveries: DataFrame) -> DataFrame:
-    """Per warehouse code having an on-time order: on-time and total distinct orders."""
-    per_code = (deliveries.groupBy("code", "ontime")
-                .agg(F.countDistinct("increment_id").alias("n")))
-    return (per_code.groupBy("code")
+def _express_orders(t: ShopTables, first: date, last: date) -> DataFrame:
+    """Distinct (day, code, ontime, order) of express deliveries for the sheet's days,
+    with whether any of them was an in-region delivery.  Both delivery metric groups
+    read this one aggregate, so the order/delivery join runs once per sheet."""
+    return (express_deliveries(t, _delivered_between(first, last))
+            .groupBy("data_date", "code", "ontime", "increment_id")
+            .agg(F.max("in_region").alias("in_region")))
+
+
+def _codes_with_ontime(orders: DataFrame) -> DataFrame:
+    """Per delivery day and warehouse code having an on-time order: on-time and total
+    distinct orders of that day (``orders`` holds distinct orders per day/code/ontime)."""
+    per_code = (orders.groupBy("data_date", "code", "ontime")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return (per_code.groupBy("data_date", "code")
             .agg(F.sum(F.when(F.col("ontime") == 1, F.col("n"))).alias("on_time"),
                  F.sum("n").alias("total"))
             .where(F.col("on_time").isNotNull()))
 
 
-def ontime_express_yesterday_metrics(t: ShopTables, as_of: date) -> DataFrame:
-    y = as_of - days(1)
-    codes = _codes_with_ontime(express_deliveries(t, local_date_equals(F.col("actual_delivery"), y),
-                                                   in_stock_same_region=True))
-    # Both aggregates read the same per-code result (one shuffle, reused); the region
-    # label is attached after that aggregate so no filter is pushed below it.
+def _delivered_between(first: date, last: date) -> Column:
+    return local_date_between(F.col("actual_delivery"), first - days(1), last - days(1))
+
+
+def ontime_express_yesterday_range(t: ShopTables, first: date, last: date) -> DataFrame:
+    codes = _codes_with_ontime(_express_orders(t, first, last).where(F.col("in_region")))
+    report_date = F.date_add(F.col("data_date"), 1).alias("report_date")
+    # Both aggregates read the same per-code result; the region label is attached after
+    # that aggregate.
+    overall = codes.groupBy("data_date").agg(F.sum("on_time").alias("on_time"),
+                                             F.sum("total").alias("total"))
+    share = overall.select(report_date, F.lit("D_Percentage on-time (daily)").alias("Metrics"),
+                           F.round(F.lit(100.0) * F.col("on_time") / F.col("total"), 2)
+                           .alias("num"))
+    grid = day_grid(t.spark, first, last, ["E0_deliveries (daily)"])
+    total = (grid.join(overall.select(report_date, F.col("total").cast("double").alias("num")),
+                       "report_date", "left")
+             .select("report_date", "Metrics", "num"))
     region = F.lit(None).cast("string")
     for metric, group in reversed(REGION_METRICS):
         region = F.when(F.col("code").isin(*group), F.lit(metric)).otherwise(region)
-    overall = codes.agg(F.sum("on_time").alias("on_time"), F.sum("total").alias("total"))
-    share = overall.where(F.col("total").isNotNull()).select(
-        F.lit("D_Percentage on-time (daily)").alias("Metrics"),
-        F.round(F.lit(100.0) * F.col("on_time") / F.col("total"), 2).alias("num"))
-    total = overall.select(F.lit("E0_deliveries (daily)").alias("Metrics"),
-                           F.col("total").cast("double").alias("num"))
-    regions = (codes.select(region.alias("Metrics"), "total")
+    regions = (codes.select(report_date, region.alias("Metrics"), "total")
                .where(F.col("Metrics").isNotNull())
-               .groupBy("Metrics").agg(F.sum("total").cast("double").alias("num")))
+               .groupBy("report_date", "Metrics")
+               .agg(F.sum("total").cast("double").alias("num")))
     return union_all([share, total, regions])
 
 
-def express_delivered_yesterday_metrics(t: ShopTables, as_of: date) -> DataFrame:
-    y = as_of - days(1)
-    codes = _codes_with_ontime(express_deliveries(t, local_date_equals(F.col("actual_delivery"), y),
-                                                   in_stock_same_region=False))
-    return codes.agg(F.sum("total").cast("double").alias("num")).select(
-        F.lit("E0.1_ordered (daily)").alias("Metrics"), "num")
+def express_delivered_yesterday_range(t: ShopTables, first: date, last: date) -> DataFrame:
+    codes = _codes_with_ontime(_express_orders(t, first, last))
+    totals = codes.groupBy(F.date_add(F.col("data_date"), 1).alias("report_date")).agg(
+        F.sum("total").cast("double").alias("num"))
+    grid = day_grid(t.spark, first, last, ["E0.1_ordered (daily)"])
+    return grid.join(totals, "report_date", "left").select("report_date", "Metrics", "num")
 
 
 # ---- trial subscriptions: expirations and renewals -------------------------------------
@@ -222,90 +280,110 @@ def renewal_subscriptions(t: ShopTables) -> DataFrame:
     return null_aware_anti_join(subs, t.trial_registration, "id", "trial_sub_id")
 
 
-def trial_expirations_metrics(t: ShopTables, as_of: date) -> DataFrame:
-    y = as_of - days(1)
-    subs = trial_subscriptions(t)
-    end = local_date(F.col("end_date"))
-    daily = end == F.lit(y)
-    total = end < F.lit(as_of)
-    counts = distinct_flag_counts(subs, [], "customer_id", {
-        "F1.0_expiration (daily)": daily,
-        "F1.1_expiration_CC (daily)": daily & F.col("card"),
-        "F1.2_expiration_NCC (daily)": daily & F.col("other"),
-        "F3.0_expiration (total)": total,
-        "F3.1_expiration_CC (total)": total & F.col("card"),
-        "F3.2_expiration_NCC (total)": total & F.col("other"),
+def trial_expirations_range(t: ShopTables, first: date, last: date) -> DataFrame:
+    """Trial subscriptions ending yesterday (no row when none) and before today (always)."""
+    subs = trial_subscriptions(t).select(
+        "customer_id", local_date(F.col("end_date")).alias("end_day"), "card", "other")
+    daily = {"f10": "F1.0_expiration (daily)", "f11": "F1.1_expiration_CC (daily)",
+             "f12": "F1.2_expiration_NCC (daily)"}
+    per_day = distinct_flag_counts(
+        subs.where(F.col("end_day").between(F.lit(first - days(1)), F.lit(last - days(1)))),
+        ["end_day"], "customer_id",
+        {"f10": F.lit(True), "f11": F.col("card"), "f12": F.col("other")})
+    daily_rows = _per_day(per_day, "end_day", 1, daily, None, fill=False) \
+        .where(F.col("num") > 0)
+    totals = ["F3.0_expiration (total)", "F3.1_expiration_CC (total)",
+              "F3.2_expiration_NCC (total)"]
+    events = _events(subs, "customer_id", {
+        totals[0]: F.min("end_day"),
+        totals[1]: F.min(F.when(F.col("card"), F.col("end_day"))),
+        totals[2]: F.min(F.when(F.col("other"), F.col("end_day"))),
     })
-    rows = metric_rows(counts, counts.columns)
-    return rows.where(~F.col("Metrics").startswith("F1.") | (F.col("num") > 0))
-
-
-def trial_renewals_metrics(t: ShopTables, as_of: date) -> DataFrame:
-    y = as_of - days(1)
-    subs = renewal_subscriptions(t).where(F.col("status") == 1)
-    created = local_date(F.col("created_at"))
-    daily = created == F.lit(y)
-    total = created < F.lit(as_of)
-    counts = distinct_flag_counts(subs, [], "customer_id", {
-        "F2.0_renewal (daily)": daily,
-        "F2.1_renewal_CC (daily)": daily & F.col("card"),
-        "F2.2_renewal_NCC (daily)": daily & F.col("other"),
-        "F4.0_renewal (total)": total,
-        "F4.1_renewal_CC": total & F.col("card"),
-        "F4.2_renewal_NCC": total & F.col("other"),
+    total_rows = count_by_day(events, day_grid(t.spark, first, last, totals), "<", 0)
+    return daily_rows.unionByName(total_rows)
+
+
+def trial_renewals_range(t: ShopTables, first: date, last: date) -> DataFrame:
+    """Paid renewals bought yesterday and before today, by the payment of the trial."""
+    subs = (renewal_subscriptions(t).where(F.col("status") == 1)
+            .select("customer_id", local_date(F.col("created_at")).alias("day"),
+                    "card", "other"))
+    daily = {"f20": "F2.0_renewal (daily)", "f21": "F2.1_renewal_CC (daily)",
+             "f22": "F2.2_renewal_NCC (daily)"}
+    per_day = distinct_flag_counts(
+        subs.where(F.col("day").between(F.lit(first - days(1)), F.lit(last - days(1)))),
+        ["day"], "customer_id",
+        {"f20": F.lit(True), "f21": F.col("card"), "f22": F.col("other")})
+    daily_rows = _per_day(per_day, "day", 1, daily,
+                          day_grid(t.spark, first, last, daily.values()))
+    daily_rows = daily_rows.where((F.col("Metrics") != daily["f20"]) | (F.col("num") > 0))
+    totals = ["F4.0_renewal (total)", "F4.1_renewal_CC", "F4.2_renewal_NCC"]
+    events = _events(subs, "customer_id", {
+        totals[0]: F.min("day"),
+        totals[1]: F.min(F.when(F.col("card"), F.col("day"))),
+        totals[2]: F.min(F.when(F.col("other"), F.col("day"))),
     })
-    rows = metric_rows(counts, counts.columns)
-    return rows.where((F.col("Metrics") != "F2.0_renewal (daily)") | (F.col("num") > 0))
+    total_rows = count_by_day(events, day_grid(t.spark, first, last, totals), "<", 0)
+    return daily_rows.unionByName(total_rows)
 
 
 # ---- reminders -------------------------------------------------------------------------
 
-def renewal_reminders_metrics(t: ShopTables, as_of: date) -> DataFrame:
-    y = as_of - days(1)
+def renewal_reminders_range(t: ShopTables, first: date, last: date) -> DataFrame:
     reminded = t.renewal_reminder.where(
-        local_date_between(F.col("popup_last_reminded_at"), None, y))
-    day = local_date(F.col("popup_last_reminded_at"))
-    counts = distinct_flag_counts(reminded, [], "customer_id", {
-        "G1.0_Remind_Daily": day == F.lit(y),
-        "G1.1_Remind_Total": F.lit(True),
-    })
-    return metric_rows(counts, counts.columns)
+        local_date_between(F.col("popup_last_reminded_at"), None, last - days(1))
+    ).select("customer_id", local_date(F.col("popup_last_reminded_at")).alias("day"))
+    daily = {"g10": "G1.0_Remind_Daily"}
+    per_day = distinct_flag_counts(
+        reminded.where(F.col("day") >= F.lit(first - days(1))), ["day"], "customer_id",
+        {"g10": F.lit(True)})
+    daily_rows = _per_day(per_day, "day", 1, daily,
+                          day_grid(t.spark, first, last, daily.values()))
+    events = _events(reminded, "customer_id", {"G1.1_Remind_Total": F.min("day")})
+    total_rows = count_by_day(events, day_grid(t.spark, first, last, ["G1.1_Remind_Total"]),
+                              "<=", -1)
+    return daily_rows.unionByName(total_rows)
 
 
 METRIC_GROUPS = [
-    trial_joins_yesterday_metrics,
-    active_members_today_metrics,
-    trials_last_60_days_metrics,
-    package_members_yesterday_metrics,
-    ontime_express_yesterday_metrics,
-    express_delivered_yesterday_metrics,
-    trial_expirations_metrics,
-    trial_renewals_metrics,
-    renewal_reminders_metrics,
+    trial_joins_yesterday_range,
+    active_members_today_range,
+    trials_last_60_days_range,
+    package_members_yesterday_range,
+    ontime_express_yesterday_range,
+    express_delivered_yesterday_range,
+    trial_expirations_range,
+    trial_renewals_range,
+    renewal_reminders_range,
 ]
 
 
+def daily_sheet_range(t: ShopTables, first: date, last: date) -> DataFrame:
+    """All metrics of every reporting day in [first, last]: report_date, Metrics, num."""
+    return union_all([group(t, first, last) for group in METRIC_GROUPS])
+
+
 def daily_sheet(t: ShopTables, as_of: date) -> DataFrame:
     """All 34 metrics of ``as_of``, ordered by label."""
-    return union_all([group(t, as_of) for group in METRIC_GROUPS]).orderBy("Metrics")
+    return daily_sheet_range(t, as_of, as_of).select("Metrics", "num").orderBy("Metrics")
 
 
-def sheet_text(sheet: DataFrame, as_of: date) -> DataFrame:
-    """One row: the report date, then one 'label: value' line per metric in label order.
+def sheet_texts(sheets: DataFrame) -> DataFrame:
+    """Per reporting day: the date, then one 'label: value' line per metric in label order.
 
     Whole numbers print without a decimal part; a missing value prints empty.  The lines
-    are gathered by a Spark aggregate over the (at most a few dozen) metric rows.
+    of a day (a few dozen) are gathered by a grouped Spark aggregate.
     """
     num = F.col("num")
     value = (F.when(num.isNull(), F.lit(""))
              .when(num == F.floor(num), num.cast("bigint").cast("string"))
              .otherwise(num.cast("string")))
-    lines = sheet.select(F.struct("Metrics", F.concat(F.col("Metrics"), F.lit(": "), value)
-                                  .alias("line")).alias("m"))
+    lines = sheets.select("report_date", F.struct(
+        "Metrics", F.concat(F.col("Metrics"), F.lit(": "), value).alias("line")).alias("m"))
     body = F.array_join(F.transform(F.array_sort(F.collect_list("m")), lambda m: m["line"]), "\n")
-    return lines.agg(body.alias("body")).select(
-        F.lit(as_of).alias("report_date"),
-        F.concat(F.lit(as_of.isoformat()), F.lit("\n"), F.coalesce(F.col("body"), F.lit("")))
+    return lines.groupBy("report_date").agg(body.alias("body")).select(
+        "report_date",
+        F.concat(F.date_format("report_date", "yyyy-MM-dd"), F.lit("\n"), F.col("body"))
         .alias("report_text"))
 
 
@@ -314,20 +392,20 @@ def sheet_text(sheet: DataFrame, as_of: date) -> DataFrame:
 def _metric_report(group):
     def report(spark: SparkSession, source, as_of: date | None = None) -> DataFrame:
         t, as_of = setup(spark, source, as_of)
-        return group(t, as_of)
+        return group(t, as_of, as_of).select("Metrics", "num")
     report.__doc__ = group.__doc__
     return report
 
 
-kpi_trial_joins_yesterday = _metric_report(trial_joins_yesterday_metrics)
-kpi_active_members_today = _metric_report(active_members_today_metrics)
-kpi_trials_last_60_days = _metric_report(trials_last_60_days_metrics)
-kpi_package_members_yesterday = _metric_report(package_members_yesterday_metrics)
-kpi_ontime_express_yesterday = _metric_report(ontime_express_yesterday_metrics)
-kpi_express_delivered_yesterday = _metric_report(express_delivered_yesterday_metrics)
-kpi_trial_expirations = _metric_report(trial_expirations_metrics)
-kpi_trial_renewals = _metric_report(trial_renewals_metrics)
-kpi_renewal_reminders = _metric_report(renewal_reminders_metrics)
+kpi_trial_joins_yesterday = _metric_report(trial_joins_yesterday_range)
+kpi_active_members_today = _metric_report(active_members_today_range)
+kpi_trials_last_60_days = _metric_report(trials_last_60_days_range)
+kpi_package_members_yesterday = _metric_report(package_members_yesterday_range)
+kpi_ontime_express_yesterday = _metric_report(ontime_express_yesterday_range)
+kpi_express_delivered_yesterday = _metric_report(express_delivered_yesterday_range)
+kpi_trial_expirations = _metric_report(trial_expirations_range)
+kpi_trial_renewals = _metric_report(trial_renewals_range)
+kpi_renewal_reminders = _metric_report(renewal_reminders_range)
 
 
 def daily_kpi_report(spark: SparkSession, source, as_of: date | None = None) -> DataFrame:
@@ -339,4 +417,4 @@ def daily_kpi_report(spark: SparkSession, source, as_of: date | None = None) ->
 def kpi_text_report(spark: SparkSession, source, as_of: date | None = None) -> DataFrame:
     """The daily sheet as text: ``report_date``, ``report_text``."""
     t, as_of = setup(spark, source, as_of)
-    return sheet_text(daily_sheet(t, as_of), as_of)
+    return sheet_texts(daily_sheet_range(t, as_of, as_of))

@@ -5,12 +5,13 @@
   orders reports read it back, so they share one stored result.
 * ``daily_kpi_backfill`` builds the daily sheet and its text for each day of a range.
 
-Both resume after a stop: a report (or day) whose folder holds Spark's ``_SUCCESS``
-marker is not built again, and nothing already written is removed.
+Both resume after a stop: a report (or day) already committed (Spark's ``_SUCCESS``
+marker) is not built again, and nothing already written is removed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import date
 
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from memberlens.operators.aggregates import union_all
 from memberlens.plans import cohorts, delivery, members, orders, products, traffic, trials
 from memberlens.plans.common import days, setup
-from memberlens.plans.kpi import daily_sheet, sheet_text
+from memberlens.plans.kpi import daily_sheet_range, sheet_texts
 from memberlens.session import work_dir
-from memberlens.sources.fs import exists
+from memberlens.sources.fs import child_dirs, exists
 from memberlens.sources.tables import ShopTables
 
 MOVEMENT = "subscriber_movement_weekly"
@@ -87,28 +88,37 @@ def daily_kpi_backfill(spark: SparkSession, source, first_day: date | None = Non
     """Build the daily sheet and its text for every day of [first_day, last_day]
     (default: the seven days ending on the reporting day), skipping days already stored.
 
-    Sheets go to ``output_dir/sheet/day=<day>`` and texts to ``output_dir/text/day=<day>``;
-    returns one row per day: ``report_date``, ``metrics`` (rows of the sheet) and
-    ``report_text``.
+    The days still missing are built by one plan (``daily_sheet_range``) and written as
+    one run: ``output_dir/run=<id>/sheet`` and ``.../text``.  A run counts once its text
+    is committed, so a stopped run is rebuilt.  Returns one row per day of the range:
+    ``report_date``, ``metrics`` (rows of the sheet) and ``report_text``.
     """
     t, as_of = setup(spark, source, last_day)
     last_day = last_day or as_of
     first_day = first_day or last_day - days(6)
     root = (output_dir or work_dir(spark, "daily_kpi")).rstrip("/")
-    day = first_day
-    while day <= last_day:
-        sheet_path = f"{root}/sheet/day={day}"
-        text_path = f"{root}/text/day={day}"
-        if not exists(spark, f"{sheet_path}/_SUCCESS"):
-            daily_sheet(t, day).withColumn("report_date", F.lit(day)) \
-                .coalesce(1).write.mode("errorifexists").parquet(sheet_path)
-        if not exists(spark, f"{text_path}/_SUCCESS"):
-            sheet_text(spark.read.parquet(sheet_path).select("Metrics", "num"), day) \
-                .coalesce(1).write.mode("errorifexists").parquet(text_path)
-        day += days(1)
-    sheets = (spark.read.parquet(f"{root}/sheet").drop("day")
+    runs = _complete_runs(spark, root)
+    done = set()
+    if runs:
+        done = {r[0] for r in spark.read.parquet(*[f"{run}/text" for run in runs])
+                .select("report_date").distinct().collect()}
+    wanted = [first_day + days(i) for i in range((last_day - first_day).days + 1)]
+    missing = [d for d in wanted if d not in done]
+    if missing:
+        run = f"{root}/run={uuid.uuid4().hex}"
+        daily_sheet_range(t, min(missing), max(missing)) \
+            .where(F.col("report_date").isin(*missing)) \
+            .write.mode("errorifexists").parquet(f"{run}/sheet")
+        sheet_texts(spark.read.parquet(f"{run}/sheet")) \
+            .write.mode("errorifexists").parquet(f"{run}/text")
+        runs.append(run)
+    in_range = F.col("report_date").between(F.lit(first_day), F.lit(last_day))
+    sheets = (spark.read.parquet(*[f"{run}/sheet" for run in runs]).where(in_range)
               .groupBy("report_date").agg(F.count(F.lit(1)).alias("metrics")))
-    texts = spark.read.parquet(f"{root}/text").drop("day")
-    return (texts.join(sheets, "report_date")
-            .where(F.col("report_date").between(F.lit(first_day), F.lit(last_day)))
-            .select("report_date", "metrics", "report_text"))
+    texts = spark.read.parquet(*[f"{run}/text" for run in runs]).where(in_range)
+    return texts.join(sheets, "report_date").select("report_date", "metrics", "report_text")
+
+
+def _complete_runs(spark: SparkSession, root: str) -> list[str]:
+    return [f"{root}/{name}" for name in sorted(child_dirs(spark, root))
+            if name.startswith("run=") and exists(spark, f"{root}/{name}/text/_SUCCESS")]
