@@ -418,3 +418,14 @@ def kpi_text_report(spark: SparkSession, source, as_of: date | None = None) -> D
     """The daily sheet as text: ``report_date``, ``report_text``."""
     t, as_of = setup(spark, source, as_of)
     return sheet_texts(daily_sheet_range(t, as_of, as_of))
+
+
+def daily_kpi_range(spark: SparkSession, source, first_day: date | None = None,
+                    last_day: date | None = None) -> DataFrame:
+    """The daily sheet of every day in [first_day, last_day] (default: the seven days
+    ending on the reporting day), computed in one plan: ``report_date``, ``Metrics``,
+    ``num``.  Each day's rows equal that day's ``daily_kpi_report``."""
+    t, as_of = setup(spark, source, last_day)
+    last_day = last_day or as_of
+    first_day = first_day or last_day - days(6)
+    return daily_sheet_range(t, first_day, last_day)
