@@ -185,58 +185,75 @@ def express_deliveries(t: ShopTables, delivered_in: Column,
 
 def _express_orders(t: ShopTables, first: date, last: date) -> DataFrame:
     """Distinct (day, code, ontime, order) of express deliveries for the sheet's days,
-    with whether any of them was an in-region delivery.  Both delivery metric groups
-    read this one aggregate, so the order/delivery join runs once per sheet."""
+    with whether any of them was an in-region delivery."""
     return (express_deliveries(t, _delivered_between(first, last))
             .groupBy("data_date", "code", "ontime", "increment_id")
             .agg(F.max("in_region").alias("in_region")))
 
 
-def _codes_with_ontime(orders: DataFrame) -> DataFrame:
-    """Per delivery day and warehouse code having an on-time order: on-time and total
-    distinct orders of that day (``orders`` holds distinct orders per day/code/ontime)."""
-    per_code = (orders.groupBy("data_date", "code", "ontime")
-                .agg(F.count(F.lit(1)).alias("n")))
-    return (per_code.groupBy("data_date", "code")
-            .agg(F.sum(F.when(F.col("ontime") == 1, F.col("n"))).alias("on_time"),
-                 F.sum("n").alias("total"))
-            .where(F.col("on_time").isNotNull()))
-
-
 def _delivered_between(first: date, last: date) -> Column:
     return local_date_between(F.col("actual_delivery"), first - days(1), last - days(1))
 
 
+SHARE_METRIC = "D_Percentage on-time (daily)"
+DELIVERIES_METRIC = "E0_deliveries (daily)"
+DELIVERED_METRIC = "E0.1_ordered (daily)"
+ONTIME_METRICS = [SHARE_METRIC, DELIVERIES_METRIC] + [m for m, _ in REGION_METRICS]
+
+
+def express_delivery_range(t: ShopTables, first: date, last: date) -> DataFrame:
+    """Every express-delivery metric of the sheet, from one pass over the deliveries.
+
+    Orders are counted once per (day, code, on-time flag).  The on-time metrics read
+    in-region deliveries only and the delivered count reads all of them; both keep only
+    warehouse codes having at least one on-time order that day.  One aggregate per
+    (day, code) carries the counts of both readings and one per day turns them into the
+    metrics, so the order/delivery join runs once whatever the sheet asks for.  The
+    deliveries totals always give a row (null on a day without any); the share and the
+    region totals give none then.
+    """
+    ontime = F.col("ontime") == 1
+    in_region = F.col("in_region")
+    per_code = _express_orders(t, first, last).groupBy("data_date", "code").agg(
+        F.sum(F.when(ontime & in_region, 1)).alias("on_time_r"),
+        F.sum(F.when(in_region, 1)).alias("total_r"),
+        F.sum(F.when(ontime, 1)).alias("on_time_a"),
+        F.count(F.lit(1)).alias("total_a"))
+    region_codes = F.col("on_time_r").isNotNull()
+    all_codes = F.col("on_time_a").isNotNull()
+    per_day = per_code.groupBy(F.date_add(F.col("data_date"), 1).alias("report_date")).agg(
+        F.sum(F.when(region_codes, F.col("on_time_r"))).alias("on_time"),
+        F.sum(F.when(region_codes, F.col("total_r"))).alias("total"),
+        F.sum(F.when(all_codes, F.col("total_a"))).alias("delivered"),
+        *[F.sum(F.when(region_codes & F.col("code").isin(*group), F.col("total_r"))).alias(metric)
+          for metric, group in REGION_METRICS])
+    report_days = t.spark.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("report_date"))
+    values = report_days.join(per_day, "report_date", "left")
+    metrics = [
+        (SHARE_METRIC, F.round(F.lit(100.0) * F.col("on_time") / F.col("total"), 2), False),
+        (DELIVERIES_METRIC, F.col("total"), True),
+        *[(metric, F.col(metric), False) for metric, _ in REGION_METRICS],
+        (DELIVERED_METRIC, F.col("delivered"), True),
+    ]
+    rows = values.select("report_date", F.inline(F.array(*[
+        F.struct(F.lit(label).alias("Metrics"), value.cast("double").alias("num"),
+                 F.lit(always).alias("always"))
+        for label, value, always in metrics])))
+    return rows.where(F.col("always") | F.col("num").isNotNull()).select(
+        "report_date", "Metrics", "num")
+
+
 def ontime_express_yesterday_range(t: ShopTables, first: date, last: date) -> DataFrame:
-    codes = _codes_with_ontime(_express_orders(t, first, last).where(F.col("in_region")))
-    report_date = F.date_add(F.col("data_date"), 1).alias("report_date")
-    # Both aggregates read the same per-code result; the region label is attached after
-    # that aggregate.
-    overall = codes.groupBy("data_date").agg(F.sum("on_time").alias("on_time"),
-                                             F.sum("total").alias("total"))
-    share = overall.select(report_date, F.lit("D_Percentage on-time (daily)").alias("Metrics"),
-                           F.round(F.lit(100.0) * F.col("on_time") / F.col("total"), 2)
-                           .alias("num"))
-    grid = day_grid(t.spark, first, last, ["E0_deliveries (daily)"])
-    total = (grid.join(overall.select(report_date, F.col("total").cast("double").alias("num")),
-                       "report_date", "left")
-             .select("report_date", "Metrics", "num"))
-    region = F.lit(None).cast("string")
-    for metric, group in reversed(REGION_METRICS):
-        region = F.when(F.col("code").isin(*group), F.lit(metric)).otherwise(region)
-    regions = (codes.select(report_date, region.alias("Metrics"), "total")
-               .where(F.col("Metrics").isNotNull())
-               .groupBy("report_date", "Metrics")
-               .agg(F.sum("total").cast("double").alias("num")))
-    return union_all([share, total, regions])
+    """Yesterday's on-time share of in-stock express orders delivered within their
+    region, the number of such orders and the number per warehouse group."""
+    return express_delivery_range(t, first, last).where(F.col("Metrics").isin(*ONTIME_METRICS))
 
 
 def express_delivered_yesterday_range(t: ShopTables, first: date, last: date) -> DataFrame:
-    codes = _codes_with_ontime(_express_orders(t, first, last))
-    totals = codes.groupBy(F.date_add(F.col("data_date"), 1).alias("report_date")).agg(
-        F.sum("total").cast("double").alias("num"))
-    grid = day_grid(t.spark, first, last, ["E0.1_ordered (daily)"])
-    return grid.join(totals, "report_date", "left").select("report_date", "Metrics", "num")
+    """Express orders delivered yesterday in warehouses having at least one on-time
+    express delivery that day."""
+    return express_delivery_range(t, first, last).where(F.col("Metrics") == DELIVERED_METRIC)
 
 
 # ---- trial subscriptions: expirations and renewals -------------------------------------
@@ -350,8 +367,7 @@ METRIC_GROUPS = [
     active_members_today_range,
     trials_last_60_days_range,
     package_members_yesterday_range,
-    ontime_express_yesterday_range,
-    express_delivered_yesterday_range,
+    express_delivery_range,
     trial_expirations_range,
     trial_renewals_range,
     renewal_reminders_range,
