@@ -1,5 +1,5 @@
-"""Delivery reports: promised deadlines, on-time shares of express deliveries, order
-replacement links and replacement chains.
+"""Delivery reports: promised deadlines, on-time shares of express deliveries, delivery
+times of express versus standard orders, order replacement links and replacement chains.
 
 Plan notes:
 
@@ -9,7 +9,9 @@ Plan notes:
   and canceled rows, each reduced to distinct (number, deadline) before the shuffle;
 * delivery windows are folded into literals and stated on the raw UTC instant so the
   Parquet reader skips row groups; the warehouse dimension is broadcast after a size
-  check; the weekly and all-warehouse sums are windows over the small per-day result.
+  check; the weekly and all-warehouse sums are windows over the small per-day result;
+* delivery-time quantiles are exact over whole minutes, whose partial counters merge
+  map-side, so a hot warehouse is not gathered into one task.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from memberlens.functions.dates import calendar_key, local_date, local_ts, local_ts_between
+from memberlens.functions.dates import calendar_key, iso_key, local_date, local_ts, local_ts_between
 from memberlens.functions.labels import CANCELED, EXPRESS_PLAN, written_deadline
 from memberlens.operators.chains import chain_roots
 from memberlens.plans.common import days, end_of_day, setup
@@ -134,3 +136,47 @@ def order_chain_root(spark: SparkSession, source) -> DataFrame:
                      F.col("original_increment_id").alias("dst")))
     return chain_roots(edges).select(
         F.col("src").alias("increment_id"), F.col("root").alias("root_increment_id"), "depth")
+
+
+def express_delivery_delay_by_plan(spark: SparkSession, source) -> DataFrame:
+    """Delivery time of express versus standard orders per warehouse code and ISO week.
+
+    A delivery is a distinct (order, warehouse code, service, week, order time, delivery
+    time) among orders joined to their delivered rows; ``service`` is 'express' for shipping
+    plan 3 and 'standard' otherwise (a null plan is a standard order).  Delivery time is
+    counted in whole minutes from the order to the delivery (floor, so early deliveries
+    in the odd rows stay negative) and the week is that of the local delivery day.
+    Columns: code, iosyearweek, service, deliveries (distinct orders), mean_hours,
+    p50_hours, p90_hours.
+
+    The quantiles are exact (linear interpolation between ranks).  Spark's exact
+    percentile keeps one counter per distinct value and merges partial counters across
+    tasks, so a warehouse holding a large share of all deliveries costs memory in the
+    number of distinct minute values of its week, not in its rows.
+    """
+    t = as_tables(spark, source)
+    orders = t.shop_order.select(
+        "entity_id", "increment_id", "created_at", "processing_warehouse_id",
+        F.when(F.col("shipping_plan_id") == EXPRESS_PLAN, F.lit("express"))
+        .otherwise(F.lit("standard")).alias("service"))
+    deliveries = (t.delivery_order.where(F.col("actual_delivery").isNotNull())
+                  .select("order_id", "actual_delivery"))
+    warehouses = t.dimension("warehouse_dim").select(F.col("id").alias("wh_id"), "code")
+    pairs = (orders.join(deliveries, F.col("entity_id") == F.col("order_id"))
+             .join(warehouses, F.col("processing_warehouse_id") == F.col("wh_id"), "left"))
+    week = iso_key(local_date(F.col("actual_delivery"))).alias("iosyearweek")
+    # One row per order and group: its distinct (order time, delivery time) pairs, so
+    # repeated export rows of an order merge map-side before the shuffle.
+    per_order = pairs.groupBy("code", week, "service", "increment_id").agg(
+        F.collect_set(F.struct("created_at", "actual_delivery")).alias("times"))
+    rows = per_order.select("code", "iosyearweek", "service",
+                            F.posexplode("times").alias("pos", "time"))
+    minutes = F.floor((F.unix_micros(F.col("time.actual_delivery"))
+                       - F.unix_micros(F.col("time.created_at"))) / 6e7)
+    q = F.percentile(minutes, [0.5, 0.9])
+    return (rows.groupBy("code", "iosyearweek", "service")
+            .agg(F.count(F.when(F.col("pos") == 0, 1)).alias("deliveries"),
+                 (F.avg(minutes) / 60.0).alias("mean_hours"), q.alias("q"))
+            .select("code", "iosyearweek", "service", "deliveries", "mean_hours",
+                    (F.col("q")[0] / 60.0).alias("p50_hours"),
+                    (F.col("q")[1] / 60.0).alias("p90_hours")))

@@ -66,6 +66,7 @@ REPORTS = {
     "weekly_active_by_plan": members.weekly_active_by_plan,
     "member_week_plan": members.member_week_plan,
     "warehouse_orders_daily": orders.warehouse_orders_daily,
+    "express_delivery_delay_by_plan": delivery.express_delivery_delay_by_plan,
 }
 
 STREAMS = {
