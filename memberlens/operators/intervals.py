@@ -1,9 +1,14 @@
 """Merging date ranges into continuous spells (gaps and islands).
 
-Ranges of one key are sorted by start; a range opens a new spell when it starts more
-than one day after the latest end seen so far.  The running maximum and the running
-count of spell starts are window functions partitioned by the key, so each key's ranges
-are merged in one task with Spark's spillable window buffer.
+A range [start, end] covers the days start .. end; two ranges of one key join a spell
+when they overlap or touch (the next starts at most one day after the latest end seen),
+transitively.  Each range becomes two day events, +1 on ``start`` and -1 on ``end + 1``;
+the events are summed per (key, day) before any ordering, so the map-side partial
+aggregate folds any number of ranges into at most one row per distinct day.  A running
+sum of the events per key is the number of ranges covering each day: a spell opens on a
+day where that count rises from zero and closes on the day it falls back to zero.  The
+ordered window per key therefore sees one row per event day, not one per range, and a
+key holding a large share of all ranges costs no more than its number of distinct days.
 """
 
 from __future__ import annotations
@@ -12,24 +17,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def merge_date_ranges(ranges: DataFrame, key: str, start: str, end: str,
-                      order_tiebreak: str | None = None) -> DataFrame:
+def merge_date_ranges(ranges: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Spells per ``key``: ``spell_start``, ``spell_end``, ``subscriptions`` merged, ``days``.
 
     Ranges overlapping or touching (next start <= latest end + 1 day) join one spell,
-    transitively.  Ranges with a null bound or ending before they start are ignored.
+    transitively.  Ranges with a null bound or ending before they start are ignored;
+    every other range counts in ``subscriptions``, repeated rows included.
     """
     valid = ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull()
                          & (F.col(end) >= F.col(start)))
-    order = [F.col(start), F.col(end)] + ([F.col(order_tiebreak)] if order_tiebreak else [])
-    before = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    latest_end = F.max(F.col(end)).over(before)
-    opens = F.when(latest_end.isNull() | (F.col(start) > F.date_add(latest_end, 1)), 1).otherwise(0)
-    marked = valid.withColumn("_opens", opens)
-    numbered = marked.withColumn("_spell", F.sum("_opens").over(upto))
+    events = valid.select(key, F.inline(F.array(
+        F.struct(F.col(start).alias("_day"), F.lit(1).alias("_delta"),
+                 F.lit(1).alias("_starts")),
+        F.struct(F.date_add(F.col(end), 1).alias("_day"), F.lit(-1).alias("_delta"),
+                 F.lit(0).alias("_starts")))))
+    per_day = events.groupBy(key, "_day").agg(F.sum("_delta").alias("_delta"),
+                                              F.sum("_starts").alias("_starts"))
+    by_day = Window.partitionBy(key).orderBy("_day")
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    covered_before = F.coalesce(F.sum("_delta").over(before), F.lit(0))
+    opens = F.when(covered_before == 0, 1).otherwise(0)
+    numbered = (per_day.withColumn("_opens", opens)
+                .withColumn("_spell", F.sum("_opens").over(upto)))
+    # The last event day of a spell is the day after its last covered day.
     return (numbered.groupBy(key, "_spell")
-            .agg(F.min(start).alias("spell_start"), F.max(end).alias("spell_end"),
-                 F.count(F.lit(1)).alias("subscriptions"))
+            .agg(F.min("_day").alias("spell_start"),
+                 F.date_sub(F.max("_day"), 1).alias("spell_end"),
+                 F.sum("_starts").cast("bigint").alias("subscriptions"))
             .select(key, "spell_start", "spell_end", "subscriptions",
                     (F.datediff("spell_end", "spell_start") + 1).alias("days")))

@@ -133,9 +133,9 @@ def membership_spells(spark: SparkSession, source) -> DataFrame:
     """Continuous membership spells per customer from active subscriptions."""
     t = as_tables(spark, source)
     ranges = (t.member_subscription.where(F.col("status") == 1)
-              .select("customer_id", "id",
+              .select("customer_id",
                       local_date(F.col("start_date")).alias("s"),
                       local_date(F.col("end_date")).alias("e")))
-    return merge_date_ranges(ranges, "customer_id", "s", "e", order_tiebreak="id").select(
+    return merge_date_ranges(ranges, "customer_id", "s", "e").select(
         "customer_id", "spell_start", "spell_end", "subscriptions",
         F.col("days").cast("int").alias("days"))

@@ -222,3 +222,42 @@ def test_spells_merge_touching_ranges(spark, scratch_dir):
                  for r in cohorts.membership_spells(spark, folder).collect())
     assert got == [(date(2019, 1, 1), date(2019, 1, 20), 3, 20),
                    (date(2019, 2, 1), date(2019, 2, 5), 1, 5)]
+
+
+def _merge_by_hand(ranges):
+    """Spells of one key's (start, end) ranges, merged one range at a time."""
+    spells = []
+    for s, e in sorted(r for r in ranges if r[0] is not None and r[1] is not None and r[1] >= r[0]):
+        if spells and (s - spells[-1][1]).days <= 1:
+            last = spells[-1]
+            spells[-1] = (last[0], max(last[1], e), last[2] + 1)
+        else:
+            spells.append((s, e, 1))
+    return spells
+
+
+def test_range_merge_equals_brute_force_with_a_hot_key(spark):
+    import random
+    from datetime import timedelta
+
+    from memberlens.operators.intervals import merge_date_ranges
+
+    rng = random.Random(7)
+    base = date(2019, 1, 1)
+    rows = []
+    for key in [None, 1, 2, 3] + [10] * 60:     # key 10 holds most rows
+        for _ in range(rng.randint(1, 8)):
+            s = base + timedelta(days=rng.randint(0, 120))
+            e = s + timedelta(days=rng.randint(-2, 20))
+            rows.append((key, s, e))
+    rows += rows[:15]                              # repeated rows
+    rows += [(4, None, base), (4, base, None), (5, base, base),
+             (5, base + timedelta(days=1), base + timedelta(days=1))]  # touching single days
+    df = spark.createDataFrame(rows, "k long, s date, e date")
+    got = sorted(((r.k if r.k is not None else -1), r.spell_start, r.spell_end, r.subscriptions, r.days)
+                 for r in merge_date_ranges(df, "k", "s", "e").collect())
+    want = []
+    for key in {r[0] for r in rows}:
+        for s, e, n in _merge_by_hand([(r[1], r[2]) for r in rows if r[0] == key]):
+            want.append((key if key is not None else -1, s, e, n, (e - s).days + 1))
+    assert got == sorted(want)
