@@ -9,14 +9,15 @@ Plan notes:
   so partial aggregation keeps a customer with many rows from landing in one task;
 * retention needs the weeks a customer was active, not the days, so each status-1
   period is expanded to the Mondays of the weeks it touches (about a seventh of the
-  day rows), and "distinct customers over a window" is a grouped count joined back.
+  day rows), gathered per customer as a set (at most one entry per week), and the
+  per-week and per-cohort customer counts are sums over the small (cohort, week) table.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions.dates import local_date, monday_start
@@ -41,38 +42,44 @@ def _week_mondays(first: Column, last: Column) -> Column:
 
 def trial_cohort(t: ShopTables, payment: str, today_utc: date) -> DataFrame:
     """Weekly retention cohorts of trial customers whose first subscription lasted
-    exactly 60 local days, among registrations of the given payment class."""
+    exactly 60 local days, among registrations of the given payment class.
+
+    One grouped aggregate per customer gives both the first subscription (smallest
+    start, then id) and the set of Mondays of weeks touched by its active subscriptions
+    (up to ``today_utc``); the set is built map-side, so a customer costs at most its
+    number of distinct weeks.  A customer's cohort is its first week.  Cohort sizes and
+    customers per week are sums over the small (first week, week) table.
+    """
     regs = t.trial_registration.where(PAYMENT_FILTERS[payment](F.col("payment_method"))
                                       & F.col("customer_id").isNotNull())
     firsts = regs.groupBy(F.col("customer_id").alias("r_customer")).agg(
         F.min("trial_sub_id").alias("min_trial_id"))
     paired = (t.member_subscription
               .join(firsts, F.col("customer_id") == F.col("r_customer"))
-              .where(F.col("id") >= F.col("min_trial_id"))
-              .select("id", "customer_id", "start_date", "end_date", "status"))
-    first_sub = (paired.groupBy("customer_id")
-                 .agg(F.min(F.struct(F.col("start_date").isNull().alias("no_start"),
-                                     "start_date", "id", "end_date")).alias("f")))
-    length = F.datediff(local_date(F.col("f.end_date")), local_date(F.col("f.start_date")))
-    qualified = first_sub.where(length == COHORT_TRIAL_DAYS).select(
-        F.col("customer_id").alias("q_customer"))
+              .where(F.col("id") >= F.col("min_trial_id")))
     start = local_date(F.col("start_date"))
     stop = F.least(local_date(F.col("end_date")), F.lit(today_utc))
-    weeks = (paired.where(F.col("status") == 1)
-             .join(qualified, F.col("customer_id") == F.col("q_customer"), "left_semi")
-             .select("customer_id", F.explode(_week_mondays(start, stop)).alias("in_week"))
-             .distinct())
-    first_week = weeks.groupBy("customer_id").agg(F.min("in_week").alias("first_week"))
-    cohort = weeks.join(first_week, "customer_id")
+    active_weeks = F.when(F.col("status") == 1, _week_mondays(start, stop))
+    per_sub = paired.select(
+        "customer_id",
+        F.struct(F.col("start_date").isNull().alias("no_start"), "start_date", "id",
+                 "end_date").alias("sub"),
+        F.explode_outer(active_weeks).alias("in_week"))
+    per_customer = per_sub.groupBy("customer_id").agg(
+        F.min("sub").alias("f"), F.collect_set("in_week").alias("weeks"))
+    length = F.datediff(local_date(F.col("f.end_date")), local_date(F.col("f.start_date")))
+    cohort = (per_customer.where((length == COHORT_TRIAL_DAYS) & (F.size("weeks") > 0))
+              .select(F.array_min("weeks").alias("first_week"),
+                      F.explode("weeks").alias("in_week")))
     retention = cohort.groupBy("first_week", "in_week").agg(
         F.count(F.lit(1)).alias("retention"))
-    in_week = weeks.groupBy(F.col("in_week").alias("w")).agg(
-        F.count(F.lit(1)).alias("customer_in_week"))
-    sizes = first_week.groupBy(F.col("first_week").alias("fw")).agg(
-        F.count(F.lit(1)).alias("customer_in_first_week"))
+    in_week = F.sum("retention").over(Window.partitionBy("in_week"))
+    first_size = F.max(F.when(F.col("in_week") == F.col("first_week"), F.col("retention"))) \
+        .over(Window.partitionBy("first_week"))
     return (retention
-            .join(in_week, F.col("in_week") == F.col("w"))
-            .join(sizes, F.col("first_week") == F.col("fw"))
+            .select("first_week", "in_week", "retention",
+                    in_week.alias("customer_in_week"),
+                    first_size.alias("customer_in_first_week"))
             .select("first_week", "in_week", "customer_in_week",
                     (F.datediff("in_week", "first_week") / 7).cast("bigint").alias("week_number"),
                     "retention",
