@@ -14,6 +14,11 @@ Plan notes:
 * per-day metrics are grouped by day; cumulative ones ("up to yesterday", "in the last
   60 days") reduce each customer to one date and count those dates against the days
   with a sweep (``operators.sweep``), never joining customers to days;
+* a group with both a per-day and a cumulative count (expirations, renewals,
+  reminders) reads its table once: one per-customer aggregate holds the earliest day
+  and the days of the range, and one generator feeds both counts (``key_day_events``),
+  so the shuffle below it is reused; all express-delivery metrics come from one
+  per-day aggregate (``express_delivery_range``);
 * several distinct counts over one table share one two-step aggregation
   (``distinct_flag_counts``); "subscription id NOT IN trial ids" keeps its null rule
   through ``null_aware_anti_join``; the warehouse dimension is broadcast after a size
@@ -297,27 +302,81 @@ def renewal_subscriptions(t: ShopTables) -> DataFrame:
     return null_aware_anti_join(subs, t.trial_registration, "id", "trial_sub_id")
 
 
+def _flag_days(name: str):
+    """Days of a (day, flags) set whose flag ``name`` holds."""
+    return lambda x: x[name]
+
+
+def _event(kind: str, label: str):
+    return lambda day: F.struct(F.lit(kind).alias("kind"), F.lit(label).alias("Metrics"),
+                                day.alias("key_date"))
+
+
+def key_day_events(df: DataFrame, key: str, day: str, flags: dict[str, Column],
+                   daily_from: date, daily_to: date, daily_labels: dict[str, str],
+                   total_labels: dict[str, str]) -> DataFrame:
+    """One pass over ``df`` for a metric group counting keys per day and keys up to a
+    day: ``kind`` ('daily' or 'total'), ``Metrics``, ``key_date`` rows.
+
+    Per key, one grouped aggregate keeps the earliest day meeting each flag (a 'total'
+    row per key and flag) and the set of (day, flags) on days in [daily_from, daily_to]
+    (a 'daily' row per key, flag and distinct such day).  ``daily_labels`` and
+    ``total_labels`` map flag names to metric labels.  Both readings come out of one
+    generator, whose output the filters on ``kind`` cannot pass, so the daily and the
+    total counts share one scan and one shuffle.  The set is built map-side and holds a
+    few entries per day of the range, however many rows a key has.  Null keys, null days
+    and null flags (taken as false) count nowhere.
+    """
+    d = F.col(day)
+    conds = {name: F.coalesce(c, F.lit(False)) for name, c in flags.items()}
+    in_window = d.between(F.lit(daily_from), F.lit(daily_to))
+    per_key = df.where(F.col(key).isNotNull() & d.isNotNull()).groupBy(key).agg(
+        *[F.min(F.when(c, d)).alias(f"_first_{name}") for name, c in conds.items()],
+        F.collect_set(F.when(in_window, F.struct(
+            d.alias("d"), *[c.alias(name) for name, c in conds.items()]))).alias("_days"))
+    daily = [F.transform(F.array_distinct(F.transform(F.filter("_days", _flag_days(name)),
+                                                      lambda x: x["d"])),
+                         _event("daily", label))
+             for name, label in daily_labels.items()]
+    totals = F.array(*[_event("total", label)(F.col(f"_first_{name}"))
+                       for name, label in total_labels.items()])
+    return per_key.select(F.inline(F.concat(*daily, totals)))
+
+
+def _daily_rows(events: DataFrame, lag: int) -> DataFrame:
+    """Keys per (report day, metric) from the 'daily' events; no row when none."""
+    return (events.where(F.col("kind") == "daily")
+            .groupBy(F.date_add(F.col("key_date"), lag).alias("report_date"), "Metrics")
+            .agg(F.count(F.lit(1)).cast("double").alias("num")))
+
+
+def _filled(rows: DataFrame, grid: DataFrame) -> DataFrame:
+    """``rows`` on every (report_date, Metrics) of ``grid``, 0 where missing."""
+    return (grid.join(rows, ["report_date", "Metrics"], "left")
+            .select("report_date", "Metrics", F.coalesce(F.col("num"), F.lit(0.0)).alias("num")))
+
+
+def _total_rows(events: DataFrame, grid: DataFrame, op: str, offset: int) -> DataFrame:
+    return count_by_day(events.where(F.col("kind") == "total").select("Metrics", "key_date"),
+                        grid, op, offset)
+
+
+def _payment_flags() -> dict[str, Column]:
+    return {"all": F.lit(True), "card": F.col("card"), "other": F.col("other")}
+
+
 def trial_expirations_range(t: ShopTables, first: date, last: date) -> DataFrame:
     """Trial subscriptions ending yesterday (no row when none) and before today (always)."""
     subs = trial_subscriptions(t).select(
         "customer_id", local_date(F.col("end_date")).alias("end_day"), "card", "other")
-    daily = {"f10": "F1.0_expiration (daily)", "f11": "F1.1_expiration_CC (daily)",
-             "f12": "F1.2_expiration_NCC (daily)"}
-    per_day = distinct_flag_counts(
-        subs.where(F.col("end_day").between(F.lit(first - days(1)), F.lit(last - days(1)))),
-        ["end_day"], "customer_id",
-        {"f10": F.lit(True), "f11": F.col("card"), "f12": F.col("other")})
-    daily_rows = _per_day(per_day, "end_day", 1, daily, None, fill=False) \
-        .where(F.col("num") > 0)
-    totals = ["F3.0_expiration (total)", "F3.1_expiration_CC (total)",
-              "F3.2_expiration_NCC (total)"]
-    events = _events(subs, "customer_id", {
-        totals[0]: F.min("end_day"),
-        totals[1]: F.min(F.when(F.col("card"), F.col("end_day"))),
-        totals[2]: F.min(F.when(F.col("other"), F.col("end_day"))),
-    })
-    total_rows = count_by_day(events, day_grid(t.spark, first, last, totals), "<", 0)
-    return daily_rows.unionByName(total_rows)
+    daily = {"all": "F1.0_expiration (daily)", "card": "F1.1_expiration_CC (daily)",
+             "other": "F1.2_expiration_NCC (daily)"}
+    totals = {"all": "F3.0_expiration (total)", "card": "F3.1_expiration_CC (total)",
+              "other": "F3.2_expiration_NCC (total)"}
+    events = key_day_events(subs, "customer_id", "end_day", _payment_flags(),
+                            first - days(1), last - days(1), daily, totals)
+    total_rows = _total_rows(events, day_grid(t.spark, first, last, totals.values()), "<", 0)
+    return _daily_rows(events, 1).unionByName(total_rows)
 
 
 def trial_renewals_range(t: ShopTables, first: date, last: date) -> DataFrame:
@@ -325,40 +384,33 @@ def trial_renewals_range(t: ShopTables, first: date, last: date) -> DataFrame:
     subs = (renewal_subscriptions(t).where(F.col("status") == 1)
             .select("customer_id", local_date(F.col("created_at")).alias("day"),
                     "card", "other"))
-    daily = {"f20": "F2.0_renewal (daily)", "f21": "F2.1_renewal_CC (daily)",
-             "f22": "F2.2_renewal_NCC (daily)"}
-    per_day = distinct_flag_counts(
-        subs.where(F.col("day").between(F.lit(first - days(1)), F.lit(last - days(1)))),
-        ["day"], "customer_id",
-        {"f20": F.lit(True), "f21": F.col("card"), "f22": F.col("other")})
-    daily_rows = _per_day(per_day, "day", 1, daily,
-                          day_grid(t.spark, first, last, daily.values()))
-    daily_rows = daily_rows.where((F.col("Metrics") != daily["f20"]) | (F.col("num") > 0))
-    totals = ["F4.0_renewal (total)", "F4.1_renewal_CC", "F4.2_renewal_NCC"]
-    events = _events(subs, "customer_id", {
-        totals[0]: F.min("day"),
-        totals[1]: F.min(F.when(F.col("card"), F.col("day"))),
-        totals[2]: F.min(F.when(F.col("other"), F.col("day"))),
-    })
-    total_rows = count_by_day(events, day_grid(t.spark, first, last, totals), "<", 0)
+    daily = {"all": "F2.0_renewal (daily)", "card": "F2.1_renewal_CC (daily)",
+             "other": "F2.2_renewal_NCC (daily)"}
+    totals = {"all": "F4.0_renewal (total)", "card": "F4.1_renewal_CC",
+              "other": "F4.2_renewal_NCC"}
+    events = key_day_events(subs, "customer_id", "day", _payment_flags(),
+                            first - days(1), last - days(1), daily, totals)
+    daily_rows = _filled(_daily_rows(events, 1),
+                         day_grid(t.spark, first, last, daily.values()))
+    daily_rows = daily_rows.where((F.col("Metrics") != daily["all"]) | (F.col("num") > 0))
+    total_rows = _total_rows(events, day_grid(t.spark, first, last, totals.values()), "<", 0)
     return daily_rows.unionByName(total_rows)
 
 
 # ---- reminders -------------------------------------------------------------------------
 
 def renewal_reminders_range(t: ShopTables, first: date, last: date) -> DataFrame:
+    """Members reminded yesterday, and members reminded on or before yesterday."""
     reminded = t.renewal_reminder.where(
         local_date_between(F.col("popup_last_reminded_at"), None, last - days(1))
     ).select("customer_id", local_date(F.col("popup_last_reminded_at")).alias("day"))
-    daily = {"g10": "G1.0_Remind_Daily"}
-    per_day = distinct_flag_counts(
-        reminded.where(F.col("day") >= F.lit(first - days(1))), ["day"], "customer_id",
-        {"g10": F.lit(True)})
-    daily_rows = _per_day(per_day, "day", 1, daily,
-                          day_grid(t.spark, first, last, daily.values()))
-    events = _events(reminded, "customer_id", {"G1.1_Remind_Total": F.min("day")})
-    total_rows = count_by_day(events, day_grid(t.spark, first, last, ["G1.1_Remind_Total"]),
-                              "<=", -1)
+    daily = {"all": "G1.0_Remind_Daily"}
+    totals = {"all": "G1.1_Remind_Total"}
+    events = key_day_events(reminded, "customer_id", "day", {"all": F.lit(True)},
+                            first - days(1), last - days(1), daily, totals)
+    daily_rows = _filled(_daily_rows(events, 1),
+                         day_grid(t.spark, first, last, daily.values()))
+    total_rows = _total_rows(events, day_grid(t.spark, first, last, totals.values()), "<=", -1)
     return daily_rows.unionByName(total_rows)
 
 
