@@ -1,10 +1,10 @@
 """Loading order exports: schema-checked shard-range reads and the current-orders table.
 
 The current-orders table keeps one row per order (``entity_id``), the row of the latest
-export (greatest shard text) winning.  It is stored as numbered versions under one
-folder; merging exports writes the next version from the last complete one plus the new
-rows, and records which shards it holds.  A version counts only once Spark has committed
-it (its ``_SUCCESS`` marker), so a merge stopped halfway is simply redone.  Choosing the
+export (greatest shard text) winning.  It is stored in blocks of order ids under
+numbered versions; a merge rewrites only the blocks its rows fall in, records which
+shards it holds, and commits by writing the version's block manifest last, so a merge
+stopped halfway is simply redone.  Choosing the
 winner by the greatest (shard, whole row) makes merges order-independent and idempotent:
 merging shards one at a time in any order, all at once, or twice, gives the same table.
 Rows without an ``entity_id`` go to a quarantine folder beside the versions.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.plans.common import days, setup
@@ -50,18 +50,38 @@ def latest_per_order(rows: DataFrame) -> DataFrame:
             .select(*rows.columns))
 
 
+# Orders per storage block of the current-orders table: block = entity_id div BLOCK_IDS.
+BLOCK_IDS = 1_000_000
+
+
 class CurrentOrders:
-    """The current-orders table under ``folder``."""
+    """The current-orders table under ``folder``, stored in blocks of order ids.
+
+    Layout: ``data/v=<n>/block=<b>`` holds the rows of block ``b`` as written by merge
+    ``n``; ``manifest/v=<n>`` lists, for version ``n``, which merge holds each block;
+    ``shards/v=<n>`` lists the export shards merged so far; ``quarantine/v=<n>`` the rows
+    without an ``entity_id``.  A merge rewrites only the blocks its rows fall in, copying
+    nothing else, and commits by writing its manifest last: a version counts once its
+    manifest is complete (``_SUCCESS``), so a merge stopped halfway is simply redone and
+    readers never see half a merge.  Order ids that grow with time keep a daily export
+    within a few recent blocks, so a merge costs a pass over those blocks, not over the
+    table.  Block membership is a function of the id alone, so an order always lives in
+    one block whatever the merge order.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, block_ids: int = BLOCK_IDS):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.block_ids = block_ids
+
+    def _block(self) -> Column:
+        return F.expr(f"entity_id div {int(self.block_ids)}").alias("block")
 
     def _versions(self) -> list[int]:
         done = []
-        for name in child_dirs(self.spark, self.folder):
+        for name in child_dirs(self.spark, f"{self.folder}/manifest"):
             if name.startswith("v=") and name[2:].isdigit() and \
-                    exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+                    exists(self.spark, f"{self.folder}/manifest/{name}/_SUCCESS"):
                 done.append(int(name[2:]))
         return sorted(done)
 
@@ -69,11 +89,26 @@ class CurrentOrders:
         versions = self._versions()
         return versions[-1] if versions else 0
 
+    def _manifest(self, v: int) -> dict[int, int]:
+        """Block -> version holding it, for committed version ``v`` (one entry per block)."""
+        if v == 0:
+            return {}
+        rows = self.spark.read.parquet(f"{self.folder}/manifest/v={v}").collect()
+        return {int(r["block"]): int(r["version"]) for r in rows}
+
+    def _read_blocks(self, holders: dict[int, int]) -> DataFrame:
+        schema = SCHEMAS["shop_order"]
+        if not holders:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.folder}/data/v={v}/block={b}" for b, v in sorted(holders.items())]
+        return (self.spark.read.schema(schema).option("basePath", f"{self.folder}/data")
+                .parquet(*paths).select(*ORDER_COLUMNS))
+
     def read(self) -> DataFrame | None:
         v = self.version()
         if v == 0:
             return None
-        return self.spark.read.schema(SCHEMAS["shop_order"]).parquet(f"{self.folder}/v={v}")
+        return self._read_blocks(self._manifest(v))
 
     def merged_shards(self) -> set[str]:
         v = self.version()
@@ -85,18 +120,29 @@ class CurrentOrders:
     def merge(self, rows: DataFrame, shards: list[str] | None = None) -> int:
         """Merge export rows; returns the new version number."""
         rows = rows.select(*ORDER_COLUMNS)
-        bad = rows.where(F.col("entity_id").isNull())
+        current_version = self.version()
+        holders = self._manifest(current_version)
         held = sorted(self.merged_shards() | set(shards or []))
-        current = self.read()
-        combined = rows if current is None else current.unionByName(rows)
-        started = [int(n[2:]) for n in child_dirs(self.spark, self.folder)
+        started = [int(n[2:]) for sub in ("data", "manifest")
+                   for n in child_dirs(self.spark, f"{self.folder}/{sub}")
                    if n.startswith("v=") and n[2:].isdigit()]
-        new_version = max(started + [0]) + 1
-        bad.write.mode("append").parquet(f"{self.folder}/quarantine")
-        latest_per_order(combined).write.mode("errorifexists").parquet(
-            f"{self.folder}/v={new_version}")
+        new_version = max(started + [current_version]) + 1
+        rows.where(F.col("entity_id").isNull()).write.mode("errorifexists").parquet(
+            f"{self.folder}/quarantine/v={new_version}")
+        incoming = latest_per_order(rows)
+        # The blocks this merge touches: at most one entry per block, never per row.
+        touched = sorted(r[0] for r in incoming.select(self._block()).distinct().collect())
+        current = self._read_blocks({b: holders[b] for b in touched if b in holders})
+        merged = latest_per_order(current.unionByName(incoming))
+        (merged.select(*ORDER_COLUMNS, self._block())
+         .repartition("block").write.mode("errorifexists").partitionBy("block")
+         .parquet(f"{self.folder}/data/v={new_version}"))
         self.spark.createDataFrame([(s,) for s in held], "shard string").coalesce(1) \
             .write.mode("errorifexists").parquet(f"{self.folder}/shards/v={new_version}")
+        holders.update({b: new_version for b in touched})
+        self.spark.createDataFrame(sorted(holders.items()), "block long, version int") \
+            .coalesce(1).write.mode("errorifexists") \
+            .parquet(f"{self.folder}/manifest/v={new_version}")
         return new_version
 
 

@@ -68,3 +68,30 @@ def test_schema_mismatch_fails(spark, small_dir, scratch_dir):
     t = ShopTables(spark, small_dir, paths={"shop_order": bad})
     with pytest.raises(SchemaMismatch):
         loads.order_shard_load(spark, t, "190101", "191231")
+
+
+def test_merge_rewrites_only_touched_blocks(spark, small_dir, scratch_dir):
+    t = ShopTables(spark, small_dir)
+    shards = sorted(r[0] for r in t.shop_order.select("shard").distinct().collect())
+    folder = os.path.join(scratch_dir, "blocks")
+    table = CurrentOrders(spark, folder, block_ids=500)      # several blocks on small data
+    table.merge(t.shop_order, shards)
+    first = table.read()
+    blocks = {r[0] for r in first.select(F.expr("entity_id div 500")).distinct().collect()}
+    assert len(blocks) > 1
+    # A later export touching one block: a changed status on one order, written as a
+    # newer shard (made up for the test).
+    one = first.orderBy("entity_id").limit(1).withColumn("status", F.lit("changed")) \
+        .withColumn("shard", F.lit("991231"))
+    target = one.collect()[0]["entity_id"] // 500
+    v = table.merge(one, ["991231"])
+    written = {int(n.split("=")[1]) for n in os.listdir(os.path.join(folder, "data", f"v={v}"))
+               if n.startswith("block=")}
+    assert written == {target}
+    after = table.read()
+    assert after.count() == first.count()
+    assert after.where(F.col("status") == "changed").count() == 1
+    assert after.exceptAll(first).count() == 1 and first.exceptAll(after).count() == 1
+    # A merge stopped before its manifest leaves the table as it was.
+    os.makedirs(os.path.join(folder, "manifest", f"v={v + 1}"))
+    assert table.version() == v and table.read().count() == first.count()
