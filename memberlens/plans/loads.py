@@ -39,13 +39,17 @@ def order_shard_load(spark: SparkSession, source, from_shard: str | None = None,
     return t.shards("shop_order", from_shard, to_shard).select(*ORDER_COLUMNS)
 
 
-def latest_per_order(rows: DataFrame) -> DataFrame:
-    """One row per non-null entity_id: the greatest (shard, whole row)."""
-    others = [c for c in rows.columns if c not in ("entity_id", "shard")]
+def latest_per_order(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per non-null entity_id: the greatest (shard, whole row).
+
+    ``within`` names extra grouping columns that are functions of the entity_id (such
+    as its storage block), so input already partitioned by them is not shuffled again.
+    """
+    others = [c for c in rows.columns if c not in ("entity_id", "shard", *within)]
     best = F.max(F.struct("shard", *others)).alias("best")
     return (rows.where(F.col("entity_id").isNotNull())
-            .groupBy("entity_id").agg(best)
-            .select("entity_id", *[F.col(f"best.{c}").alias(c) for c in others],
+            .groupBy(*within, "entity_id").agg(best)
+            .select(*within, "entity_id", *[F.col(f"best.{c}").alias(c) for c in others],
                     F.col("best.shard").alias("shard"))
             .select(*rows.columns))
 
@@ -129,13 +133,20 @@ class CurrentOrders:
         new_version = max(started + [current_version]) + 1
         rows.where(F.col("entity_id").isNull()).write.mode("errorifexists").parquet(
             f"{self.folder}/quarantine/v={new_version}")
-        incoming = latest_per_order(rows)
         # The blocks this merge touches: at most one entry per block, never per row.
-        touched = sorted(r[0] for r in incoming.select(self._block()).distinct().collect())
+        touched = sorted(r[0] for r in rows.where(F.col("entity_id").isNotNull())
+                         .select(self._block()).distinct().collect())
         current = self._read_blocks({b: holders[b] for b in touched if b in holders})
-        merged = latest_per_order(current.unionByName(incoming))
-        (merged.select(*ORDER_COLUMNS, self._block())
-         .repartition("block").write.mode("errorifexists").partitionBy("block")
+        # Repeated export rows of an order are reduced map-side (a shuffle of the export
+        # only); then one range shuffle on (block, entity_id): each task holds a
+        # contiguous id range, so the choice against the stored row needs no further
+        # shuffle, a large block is split over several tasks, and a block is written as
+        # a few files rather than one per task.
+        incoming = latest_per_order(rows)
+        combined = current.unionByName(incoming).select(*ORDER_COLUMNS, self._block())
+        merged = latest_per_order(combined.repartitionByRange("block", "entity_id"),
+                                  within=("block",))
+        (merged.write.mode("errorifexists").partitionBy("block")
          .parquet(f"{self.folder}/data/v={new_version}"))
         self.spark.createDataFrame([(s,) for s in held], "shard string").coalesce(1) \
             .write.mode("errorifexists").parquet(f"{self.folder}/shards/v={new_version}")
