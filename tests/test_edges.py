@@ -261,3 +261,39 @@ def test_range_merge_equals_brute_force_with_a_hot_key(spark):
         for s, e, n in _merge_by_hand([(r[1], r[2]) for r in rows if r[0] == key]):
             want.append((key if key is not None else -1, s, e, n, (e - s).days + 1))
     assert got == sorted(want)
+
+
+def test_key_day_events_equal_brute_force_with_a_hot_key(spark):
+    import random
+    from datetime import timedelta
+
+    rng = random.Random(11)
+    base = date(2019, 6, 1)
+    rows = []
+    for key in [None, 1, 2, 3, 4] + [9] * 80:      # key 9 holds most rows
+        day = None if rng.random() < 0.05 else base + timedelta(days=rng.randint(0, 20))
+        card = rng.choice([True, False, None])
+        rows.append((key, day, card, rng.choice([True, False])))
+    rows += rows[:10]                                # repeated rows
+    df = spark.createDataFrame(rows, "k long, day date, card boolean, other boolean")
+    lo, hi = base + timedelta(days=5), base + timedelta(days=12)
+    flags = {"all": F.lit(True), "card": F.col("card"), "other": F.col("other")}
+    daily = {"all": "d_all", "card": "d_card", "other": "d_other"}
+    totals = {"all": "t_all", "card": "t_card", "other": "t_other"}
+    events = kpi.key_day_events(df, "k", "day", flags, lo, hi, daily, totals)
+    got = [(r.kind, r.Metrics, r.key_date) for r in events.collect()]
+
+    def holds(name, row):
+        return {"all": True, "card": row[2] is True, "other": row[3] is True}[name]
+
+    want = []
+    for key in {r[0] for r in rows if r[0] is not None}:
+        mine = [r for r in rows if r[0] == key and r[1] is not None]
+        for name in flags:
+            days_ = [r[1] for r in mine if holds(name, r)]
+            want.append(("total", totals[name], min(days_) if days_ else None))
+            want += [("daily", daily[name], d) for d in set(days_) if lo <= d <= hi]
+    def order(x):
+        return (x[0], x[1], x[2] or date.min)
+
+    assert sorted(got, key=order) == sorted(want, key=order)
