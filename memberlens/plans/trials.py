@@ -155,3 +155,42 @@ def trial_conversion_weekly(spark: SparkSession, source) -> DataFrame:
     })
     return counts.select("week", "pay", "trials", "converted",
                          (F.col("converted") / F.col("trials")).alias("rate"))
+
+
+CONVERSION_WINDOWS = (7, 30)
+
+
+def reminder_renewal_conversion(spark: SparkSession, source) -> DataFrame:
+    """Members shown the renewal reminder, and how many took a paid renewal soon after.
+
+    Per ISO week (padded key) of a member's last reminder day: members reminded, members
+    whose first paid (status 1) renewal subscription on or after that day came within 7
+    and within 30 local days, and those counts as shares of the reminded.  Renewals are
+    the subscriptions taken after one of the customer's trials that are not trials
+    themselves (with the NOT IN null rule of the daily sheet).
+
+    Each reminded member is one row (its latest reminder day) joined on the customer to
+    its renewals, so the work is linear in the renewals; the gap to the first renewal is
+    a grouped minimum per member.
+    """
+    t = as_tables(spark, source)
+    reminded = (t.renewal_reminder
+                .where(F.col("customer_id").isNotNull()
+                       & F.col("popup_last_reminded_at").isNotNull())
+                .groupBy(F.col("customer_id").alias("r_customer"))
+                .agg(F.max(local_date(F.col("popup_last_reminded_at"))).alias("reminder_day")))
+    renewals = (renewal_subscriptions(t)
+                .where((F.col("status") == 1) & F.col("created_at").isNotNull())
+                .select("customer_id", local_date(F.col("created_at")).alias("renewal_day")))
+    gap = F.datediff(F.col("renewal_day"), F.col("reminder_day"))
+    per_member = (reminded.join(renewals, F.col("r_customer") == F.col("customer_id"), "left")
+                  .groupBy("r_customer", "reminder_day")
+                  .agg(F.min(F.when(gap >= 0, gap)).alias("gap")))
+    counts = [F.count(F.when(F.col("gap") <= n, 1)).alias(f"renewed_{n}d")
+              for n in CONVERSION_WINDOWS]
+    per_week = (per_member.groupBy(iso_key_padded(F.col("reminder_day")).alias("iosyearweek"))
+                .agg(F.count(F.lit(1)).alias("reminded"), *counts))
+    return per_week.select(
+        "iosyearweek", "reminded", *[f"renewed_{n}d" for n in CONVERSION_WINDOWS],
+        *[(F.col(f"renewed_{n}d") / F.col("reminded")).alias(f"share_{n}d")
+          for n in CONVERSION_WINDOWS])

@@ -67,6 +67,7 @@ REPORTS = {
     "member_week_plan": members.member_week_plan,
     "warehouse_orders_daily": orders.warehouse_orders_daily,
     "express_delivery_delay_by_plan": delivery.express_delivery_delay_by_plan,
+    "reminder_renewal_conversion": trials.reminder_renewal_conversion,
 }
 
 STREAMS = {
