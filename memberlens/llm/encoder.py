@@ -1,8 +1,9 @@
 """Token ids of whole texts from a public tokenizer file, without encoding a word twice.
 
-A text is cut after each run of visible characters.  No token of the supported
-tokenizers crosses such a cut, so the ids of the pieces, joined, are the ids of the text;
-a piece seen before in the same process is looked up.
+No token of the supported tokenizers holds white space that follows a visible character,
+so a text may be cut there, and likewise between a letter or digit and the punctuation
+after it.  The ids of the parts, joined, are the ids of the text; parts seen before in
+the same process are looked up.
 """
 
 from __future__ import annotations
@@ -17,8 +18,12 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 #: White space with the visible run after it; white space at the end of a text alone.
 PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-#: Pieces kept per process; beyond that the table is started anew (about 150 MB).
-KEPT_PIECES = 600_000
+#: Words kept per process; beyond that the table is started anew (about 200 MB).
+KEPT_WORDS = 1_000_000
+
+_PUNCTUATION = ".,!?;:*#$%&|"
+# A space that isn't followed by a visible character: such texts are cut by PIECE.
+_LOOSE_SPACE = re.compile(f" (?:[{_SPACE}]|$)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,7 +47,8 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.seen: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}  # by the word after a space
+        self.parts: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> TextEncoder:
@@ -52,21 +58,41 @@ class TextEncoder:
             cls._made[key] = cls(definition)
         return cls._made[key]
 
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part by itself, in one call of the library."""
+        found = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        data = np.array(found.ids, dtype="<u4").tobytes()
+        owner = np.array(found.word_ids, dtype=np.int64)
+        ends = (4 * np.searchsorted(owner, np.arange(len(parts)), side="right")).tolist()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that follow a space, stem and closing punctuation apart."""
+        cuts = []
+        for word in words:
+            stem = word.rstrip(_PUNCTUATION)
+            cuts.append((" " + stem, word[len(stem):]) if stem[-1:].isalnum() else (" " + word, ""))
+        if len(self.parts) + 2 * len(words) > KEPT_WORDS:
+            self.parts.clear()
+        parts = self.parts
+        new = list({part for cut in cuts for part in cut}.difference(parts))
+        if new:
+            parts.update(zip(new, self._encode(new), strict=True))
+        self.words.update((word, parts[stem] + parts[end]) for word, (stem, end) in zip(words, cuts, strict=True))
+
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        pieces = [PIECE.findall(text) if text else [] for text in texts]
-        seen = self.seen
-        new = list({piece for some in pieces for piece in some if piece not in seen})
-        if len(seen) + len(new) > KEPT_PIECES:
-            seen.clear()
-            new = list({piece for some in pieces for piece in some})
-        if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(found.ids, dtype="<u4").tobytes()
-            owner = np.array([-1 if w is None else w for w in found.word_ids], dtype=np.int64)
-            ends = (4 * np.searchsorted(owner, np.arange(len(new)), side="right")).tolist()
-            start = 0
-            for piece, end in zip(new, ends, strict=True):
-                seen[piece] = data[start:end]
-                start = end
-        return [b"".join(map(seen.__getitem__, some)) for some in pieces]
+        loose = [text is None or _LOOSE_SPACE.search(text) is not None for text in texts]
+        split = [[] if odd else text.split(" ") for text, odd in zip(texts, loose, strict=True)]
+        starts = [PIECE.findall(text or "") if odd else words[:1]
+                  for text, words, odd in zip(texts, split, loose, strict=True)]
+        split = [words[1:] for words in split]
+        new = list(set().union(*split).difference(self.words))
+        if len(self.words) + len(new) > KEPT_WORDS:
+            self.words.clear()
+            new = list(set().union(*split))
+        self._learn(new)
+        first = list(set().union(*starts))
+        heads = dict(zip(first, self._encode(first), strict=True)) if first else {}
+        return [b"".join(map(heads.__getitem__, start)) + b"".join(map(self.words.__getitem__, words))
+                for start, words in zip(starts, split, strict=True)]

@@ -18,12 +18,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from memberlens.llm.batches import documents, map_batches
-from memberlens.llm.encoder import KEPT_PIECES, PIECE, read_text, tokenizer_file
+from memberlens.llm.encoder import KEPT_WORDS, PIECE, read_text, tokenizer_file
 
 #: Where the tokenizer splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NEVER = 1 << 62
+#: Stands for the last token of the empty prefix.
+START = -1
 
 
 def load_ranks(text: str) -> dict[bytes, int]:
@@ -77,14 +79,13 @@ class PrefixEncoding:
 
         Goes back in time along both sides of the border.  Two parts that touched there
         would have merged if their merge came before the one that took either away; of
-        equal merges, the one further left comes first.
+        equal merges, the one further left comes first.  ``left`` is START at the start of
+        a string, where any token may stand that merging can make.
         """
         key = (left, right)
-        if (known := self.borders.get(key)) is not None:
-            return known
         left_gone = right_gone = _NEVER
-        good = True
-        while True:
+        good = self.reachable(right)
+        while good and left != START:
             rank = self.ranks.get(self.tokens[left] + self.tokens[right], _NEVER)
             if rank < _NEVER and rank < left_gone and rank <= right_gone:
                 good = False
@@ -101,13 +102,22 @@ class PrefixEncoding:
         self.borders[key] = good
         return good
 
-    def last_token(self, data: bytes, end: int, last: list[int]) -> int:
-        """The last token of the encoding of ``data[:end]``, given those of shorter prefixes."""
-        for start in range(max(0, end - self.longest), end):
-            token = self.ranks.get(data[start:end])
-            if token is not None and self.reachable(token) and (not start or self.may_follow(last[start], token)):
-                return token
-        raise ValueError("the vocabulary lacks a single byte")
+    def extend(self, data: bytes, last: list[int], upto: int) -> None:
+        """Append to ``last`` the last token of each further prefix of ``data`` up to ``upto``."""
+        token_at, borders, longest = self.ranks.get, self.borders, self.longest
+        for end in range(len(last), upto + 1):
+            # Only one token can stand here, and most are short.
+            for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
+                token = token_at(data[start:end])
+                if token is None:
+                    continue
+                key = (last[start], token)
+                good = borders.get(key)
+                if self.may_follow(*key) if good is None else good:
+                    last.append(token)
+                    break
+            else:
+                raise ValueError("the vocabulary lacks a single byte")
 
     def piece_ids(self, data: bytes) -> list[int]:
         """The ids of one piece of the split pattern; a piece that is a token is that token."""
@@ -119,15 +129,13 @@ class PrefixTable:
     """A byte string and the last token of each of its prefixes."""
 
     def __init__(self, encoding: PrefixEncoding, data: bytes = b""):
-        self.encoding, self.data, self.last = encoding, b"", [-1]
+        self.encoding, self.data, self.last = encoding, b"", [START]
         self.append(data)
 
     def append(self, more: bytes) -> None:
         """Extend the string; entries that are there stay right."""
-        start = len(self.data) + 1
         self.data += more
-        for end in range(start, len(self.data) + 1):
-            self.last.append(self.encoding.last_token(self.data, end, self.last))
+        self.encoding.extend(self.data, self.last, len(self.data))
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in place of ``data[start:end]``; returns how many entries were redone.
@@ -140,7 +148,7 @@ class PrefixTable:
         last = self.last = self.last[:start + 1]
         same = 0
         for at in range(start + 1, len(self.data) + 1):
-            last.append(self.encoding.last_token(self.data, at, last))
+            self.encoding.extend(self.data, last, at)
             k = at - (len(self.data) - rest) - 1
             same = same + 1 if k >= 0 and old[k] == last[-1] else 0
             if same >= self.encoding.longest:
@@ -168,6 +176,7 @@ class PrefixTextEncoder:
         self.encoding = PrefixEncoding(load_ranks(rank_file))
         self.split = regex.compile(SPLIT)
         self.seen: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, rank_file: str) -> PrefixTextEncoder:
@@ -177,19 +186,21 @@ class PrefixTextEncoder:
             cls._made[key] = cls(rank_file)
         return cls._made[key]
 
-    def _run_ids(self, run: str) -> bytes:
-        ids = [i for piece in self.split.findall(run) for i in self.encoding.piece_ids(piece.encode("utf-8"))]
-        return np.array(ids, dtype="<u4").tobytes()
+    def _piece_ids(self, piece: str) -> bytes:
+        if (ids := self.pieces.get(piece)) is None:
+            ids = np.array(self.encoding.piece_ids(piece.encode("utf-8")), dtype="<u4").tobytes()
+            self.pieces[piece] = ids
+        return ids
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; null counts as empty."""
         runs = PIECE.findall(text) if text else []
         seen = self.seen
-        if len(seen) > KEPT_PIECES:
+        if len(seen) + len(self.pieces) > KEPT_WORDS:
             seen.clear()
-        for run in runs:
-            if run not in seen:
-                seen[run] = self._run_ids(run)
+            self.pieces.clear()
+        for run in set(runs).difference(seen):
+            seen[run] = b"".join(map(self._piece_ids, self.split.findall(run)))
         return b"".join(map(seen.__getitem__, runs))
 
     def decode(self, ids: bytes) -> bytes:
