@@ -26,18 +26,22 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, rows: Callable[[list[list]], Iterable[tuple]],
-                schema: str, size: int = 512) -> DataFrame:
+                schema: str, size: int | None = 512) -> DataFrame:
     """Apply ``rows`` to the columns of ``df``, ``size`` rows at a time.
 
     ``rows`` takes one list per column and returns tuples in the order of ``schema``.
-    Slices keep the Python objects of long texts few at a time.
+    Slices keep the Python objects of long texts few at a time.  Without a size, ``rows``
+    gets all rows of a task at once; that is for tables of a known small size.
     """
     names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if size is None:
+            batches = pa.Table.from_batches(some).combine_chunks().to_batches() if (some := list(batches)) else []
         for batch in batches:
-            for start in range(0, batch.num_rows, size):
-                part = batch.slice(start, size)
+            step = size or max(1, batch.num_rows)
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
                 found = list(rows([column.to_pylist() for column in part.columns]))
                 if found:
                     yield pa.RecordBatch.from_arrays(
@@ -110,3 +114,41 @@ def word_hashes(text: str, lower: bool = True) -> np.ndarray:
     total = np.zeros(len(code) + 1, dtype=np.uint64)
     np.cumsum((code.astype(np.uint64) + np.uint64(1)) * up[:len(code)], out=total[1:])
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
+def map_groups(df: DataFrame, keys: int, rows: Callable[[list[list]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Apply ``rows`` to each group of rows that agree in the first ``keys`` columns.
+
+    ``rows`` gets one list per remaining column.  Tasks read their groups one after
+    another from sorted rows, so a task holds one group at a time.
+    """
+    names, types = [part.split()[0] for part in schema.split(", ")], _arrow_types(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        found: list[tuple] = []
+
+        def close() -> None:
+            if held:
+                table = pa.Table.from_batches(held)
+                found.extend(rows([column.to_pylist() for column in table.columns[keys:]]))
+                held.clear()
+
+        last = None
+        for batch in batches:
+            key = list(zip(*(batch.column(k).to_pylist() for k in range(keys)), strict=True))
+            cuts = [k for k in range(1, len(key)) if key[k] != key[k - 1]]
+            for start, end in zip([0, *cuts], [*cuts, len(key)]):
+                if end > start:
+                    if key[start] != last:
+                        close()
+                        last = key[start]
+                    held.append(batch.slice(start, end - start))
+            if len(found) >= 5000:
+                yield pa.RecordBatch.from_arrays([pa.array(x, type=t) for x, t in zip(zip(*found), types, strict=True)], names=names)
+                found.clear()
+        close()
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, type=t) for x, t in zip(zip(*found), types, strict=True)], names=names)
+
+    return df.repartition(*df.columns[:keys]).sortWithinPartitions(*df.columns[:keys]).mapInArrow(run, schema)
