@@ -100,6 +100,12 @@ def written_date(text: Column) -> Column:
     return F.try_to_date(F.nullif(found, F.lit("")), "dd/MM/yyyy")
 
 
+def has_written_date(text: Column) -> Column:
+    """Whether any dd/mm/yyyy in the text is a real date; false for a null text."""
+    found = F.regexp_extract_all(text, F.lit(WRITTEN_DATE_PATTERN), F.lit(1))
+    return F.coalesce(F.exists(found, lambda x: F.try_to_date(x, "dd/MM/yyyy").isNotNull()), F.lit(False))
+
+
 def written_deadline(text: Column) -> Column:
     """Deadline promised in a shipping text: midnight after the written date (local)."""
     return F.date_add(written_date(text), 1).cast("timestamp_ntz")

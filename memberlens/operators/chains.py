@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from memberlens.session import checkpoint_root
 
 
-def chain_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_roots(edges: DataFrame) -> DataFrame:
     """Per source node ``src`` of ``edges(src, dst)``: ``root`` and ``depth``.
 
     ``root`` is the node reached by following edges until a node with no outgoing edge;
@@ -31,12 +31,12 @@ def chain_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = per_src.select(
         "src",
         F.when(F.col("n_dst") == 1, F.col("dst")).alias("to"),
-        F.lit(1).alias("depth"),
+        F.lit(1).cast("long").alias("depth"),
         (F.col("n_dst") > 1).alias("bad"),
         F.lit(False).alias("done"),
     ).checkpoint()
     n_nodes = state.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = state.select(F.col("src").alias("n_src"), F.col("to").alias("n_to"),
                            F.col("depth").alias("n_depth"), F.col("bad").alias("n_bad"))
         joined = state.join(nxt, F.col("to") == F.col("n_src"), "left")

@@ -58,7 +58,8 @@ def trial_cohort(t: ShopTables, payment: str, today_utc: date) -> DataFrame:
               .join(firsts, F.col("customer_id") == F.col("r_customer"))
               .where(F.col("id") >= F.col("min_trial_id")))
     start = local_date(F.col("start_date"))
-    stop = F.least(local_date(F.col("end_date")), F.lit(today_utc))
+    # least() passes over nulls, but a subscription without an end covers no days.
+    stop = F.when(F.col("end_date").isNotNull(), F.least(local_date(F.col("end_date")), F.lit(today_utc)))
     active_weeks = F.when(F.col("status") == 1, _week_mondays(start, stop))
     per_sub = paired.select(
         "customer_id",

@@ -114,20 +114,34 @@ class CurrentOrders:
             return None
         return self._read_blocks(self._manifest(v))
 
-    def merged_shards(self) -> set[str]:
+    def merged_shards(self) -> dict[str, int]:
+        """Each merged shard and how many export rows it had then (-1 if not counted)."""
         v = self.version()
         log = f"{self.folder}/shards/v={v}"
         if v == 0 or not exists(self.spark, log):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(log).collect()}
+            return {}
+        return {r["shard"]: r["rows"] for r in self.spark.read.parquet(log).collect()}
+
+    def quarantined(self) -> DataFrame:
+        """Distinct rows without an ``entity_id`` from merges that were completed.
+
+        What a stopped merge left behind doesn't count, and a repeated one adds nothing.
+        """
+        paths = [f"{self.folder}/quarantine/v={v}" for v in self._versions()]
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS["shop_order"])
+        return self.spark.read.schema(SCHEMAS["shop_order"]).parquet(*paths).distinct()
+
+    def merge(self, rows: DataFrame, shards: dict[str, int] | None = None) -> int:
+        """Merge export rows; returns the new version number.
 
-    def merge(self, rows: DataFrame, shards: list[str] | None = None) -> int:
-        """Merge export rows; returns the new version number."""
+        ``shards`` names the export shards that ``rows`` hold and their numbers of rows.
+        """
         rows = rows.select(*ORDER_COLUMNS)
         current_version = self.version()
         holders = self._manifest(current_version)
-        held = sorted(self.merged_shards() | set(shards or []))
-        started = [int(n[2:]) for sub in ("data", "manifest")
+        held = sorted((self.merged_shards() | (shards or {})).items())
+        started = [int(n[2:]) for sub in ("data", "manifest", "shards", "quarantine")
                    for n in child_dirs(self.spark, f"{self.folder}/{sub}")
                    if n.startswith("v=") and n[2:].isdigit()]
         new_version = max(started + [current_version]) + 1
@@ -148,7 +162,7 @@ class CurrentOrders:
                                   within=("block",))
         (merged.write.mode("errorifexists").partitionBy("block")
          .parquet(f"{self.folder}/data/v={new_version}"))
-        self.spark.createDataFrame([(s,) for s in held], "shard string").coalesce(1) \
+        self.spark.createDataFrame(held, "shard string, rows long").coalesce(1) \
             .write.mode("errorifexists").parquet(f"{self.folder}/shards/v={new_version}")
         holders.update({b: new_version for b in touched})
         self.spark.createDataFrame(sorted(holders.items()), "block long, version int") \
@@ -161,19 +175,20 @@ def order_upsert_latest(spark: SparkSession, source, table_dir: str | None = Non
                         shards: list[str] | None = None) -> DataFrame:
     """Merge order exports into the current-orders table and return the table.
 
-    ``shards`` lists the export shards to merge (default: every shard not yet merged,
-    in one merge).  ``table_dir`` defaults to a new folder under the checkpoint root.
+    ``shards`` lists the export shards to merge (default: every shard that is new or has
+    more rows than when it was merged, in one merge).  ``table_dir`` defaults to a new folder under the checkpoint root.
     """
     t = as_tables(spark, source)
     table = CurrentOrders(spark, table_dir or work_dir(spark, "current_orders"))
     exports = t.shop_order
     if shards is None:
         held = table.merged_shards()
-        todo = [r[0] for r in exports.select("shard").distinct().collect()
-                if r[0] is not None and r[0] not in held]
-        pending = exports.where(~F.col("shard").isin(*held)) if held else exports
+        found = {r["shard"]: r["count"] for r in exports.groupBy("shard").count().collect() if r["shard"] is not None}
+        todo = {shard: n for shard, n in found.items() if held.get(shard) != n}
+        same = [shard for shard in found if shard not in todo]
+        pending = exports.where(F.col("shard").isNull() | ~F.col("shard").isin(*same)) if same else exports
     else:
-        todo = list(shards)
+        todo = dict.fromkeys(shards, -1)
         pending = exports.where(F.col("shard").isin(*todo))
     if todo or table.version() == 0:
         table.merge(pending, todo)

@@ -7,6 +7,7 @@ select shard,
   count(*) filter (where customer_id is null) as null_customer,
   count(*) filter (where processing_warehouse_id is null) as null_warehouse,
   count(*) filter (where coalesce(shipping_plan_id <> 3, true)
-                     and try_strptime(nullif(regexp_extract(shipping_description, '(\d{2}/\d{2}/\d{4})', 1), ''), '%d/%m/%Y') is null) as bad_deadline_text
+                     and coalesce(len(list_filter(regexp_extract_all(shipping_description, '\d{2}/\d{2}/\d{4}'),
+                                                    lambda x: try_strptime(x, '%d/%m/%Y') is not null)), 0) = 0) as bad_deadline_text
 from shop_order o
 group by shard

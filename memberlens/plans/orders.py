@@ -80,8 +80,7 @@ def _matched_orders(t: ShopTables, as_of: date, express_only: bool) -> DataFrame
               .select(F.col("customer_id").alias("l_customer"), F.col("date").alias("l_date"),
                       F.when(F.col("type") == DEACTIVE, 0).otherwise(1).alias("is_active"))
               .distinct())
-    orders = completed_orders(t, monday - days(49), monday - days(1), express_only,
-                              from_shard=py_yymmdd(monday - days(SHARD_LOOKBACK_DAYS)))
+    orders = completed_orders(t, monday - days(49), monday - days(1), express_only)
     return (orders.join(listed, (F.col("customer_id") == F.col("l_customer"))
                         & (F.col("order_date") == F.col("l_date")))
             .select("order_no", "customer_id", "order_date", "is_active").distinct())
@@ -142,8 +141,7 @@ def weekly_orders_per_subscriber(t: ShopTables, as_of: date, express_only: bool,
     )
     shop = shop_orders_by_week(t, as_of).select(
         F.col("iosyearweek").alias("shop_week"),
-        F.col("total_order_shop").alias("total_order_tiki"),
-        F.col("total_customer_shop").alias("total_customer_tiki"))
+        "total_order_shop", "total_customer_shop")
     if movement_rows is None:
         movement_rows = movement(t, as_of)
     plans = active_by_plan(movement_rows).select(
@@ -156,7 +154,7 @@ def weekly_orders_per_subscriber(t: ShopTables, as_of: date, express_only: bool,
             .select("Y_W", "product_name", "total_order_from_subs", "total_purchase_customer",
                     F.col("total_active").alias("total_active_subs"),
                     "total_order_from_subs_firstmonth", "total_purchase_customer_firstmonth",
-                    "total_active_subs_month", "total_order_tiki", "total_customer_tiki"))
+                    "total_active_subs_month", "total_order_shop", "total_customer_shop"))
 
 
 def weekly_orders_per_subscriber_express(spark: SparkSession, source,

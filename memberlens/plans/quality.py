@@ -8,11 +8,13 @@ are sums over those groups weighted by their multiplicity, so each table is scan
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.functions.dates import iso_key, utc_date, yymmdd
-from memberlens.functions.labels import EXPRESS_PLAN, is_known_package, written_date
+from memberlens.functions.labels import EXPRESS_PLAN, has_written_date, is_known_package
 from memberlens.session import work_dir
 from memberlens.sources.tables import as_tables
 
@@ -27,11 +29,14 @@ def _whole_rows(df: DataFrame) -> DataFrame:
 
 
 def quarantine_orders(spark: SparkSession, orders: DataFrame, quarantine_dir: str | None) -> str:
-    """Write order rows lacking entity_id or created_at to a new folder; return its path."""
-    target = quarantine_dir.rstrip("/") + "/shop_order" if quarantine_dir else \
+    """Write order rows lacking entity_id or created_at to a new folder; return its path.
+
+    Each run has a folder of its own, so running again repeats no rows in an earlier one.
+    """
+    target = f"{quarantine_dir.rstrip('/')}/shop_order/run={uuid.uuid4().hex}" if quarantine_dir else \
         work_dir(spark, "quarantine/shop_order")
     bad = orders.where(F.col("entity_id").isNull() | F.col("created_at").isNull())
-    bad.write.mode("append").parquet(target)
+    bad.write.parquet(target)
     return target
 
 
@@ -39,7 +44,7 @@ def order_shard_quality(spark: SparkSession, source, quarantine_dir: str | None
     """Per order shard: rows, distinct rows, late rows, rows missing customer or
     warehouse, and standard orders whose text holds no real dd/mm/yyyy date.
 
-    Rows with a null entity_id or created_at are appended to ``quarantine_dir``
+    Rows with a null entity_id or created_at are written to a new folder in ``quarantine_dir``
     (default: a new folder under the checkpoint root) before the counts are returned.
     """
     t = as_tables(spark, source)
@@ -55,8 +60,7 @@ def order_shard_quality(spark: SparkSession, source, quarantine_dir: str | None
         _weighted(late, "late_rows"),
         _weighted(F.col("customer_id").isNull(), "null_customer"),
         _weighted(F.col("processing_warehouse_id").isNull(), "null_warehouse"),
-        _weighted(standard & written_date(F.col("shipping_description")).isNull(),
-                  "bad_deadline_text"),
+        _weighted(standard & ~has_written_date(F.col("shipping_description")), "bad_deadline_text"),
     )
 
 

@@ -57,26 +57,34 @@ def _weekly_reports(t: ShopTables, as_of: date,
 
 def weekly_reports_run(spark: SparkSession, source, as_of: date | None = None,
                        output_dir: str | None = None) -> DataFrame:
-    """Write every weekly report of ``as_of`` under ``output_dir/as_of=<day>/<report>``.
+    """Write every weekly report of ``as_of`` under ``output_dir/as_of=<day>/<report>/run=<id>``.
+
+    Every attempt writes to a new folder and counts once it is complete, so a stopped run
+    is taken up again by the next one.
 
     Returns one row per report: ``report``, ``path``, ``rows`` (read back from storage).
     ``output_dir`` defaults to a new folder under the checkpoint root.
     """
     t, as_of = setup(spark, source, as_of)
     root = f"{(output_dir or work_dir(spark, 'weekly_reports')).rstrip('/')}/as_of={as_of}"
-    movement_path = f"{root}/{MOVEMENT}"
-    if not exists(spark, f"{movement_path}/_SUCCESS"):
-        members.movement(t, as_of).write.mode("errorifexists").parquet(movement_path)
+
+    def stored(name: str, build: Callable[[], DataFrame]) -> str:
+        """The folder of a complete report, written now if there is none."""
+        for run in sorted(child_dirs(spark, f"{root}/{name}")):
+            if exists(spark, f"{root}/{name}/{run}/_SUCCESS"):
+                return f"{root}/{name}/{run}"
+        path = f"{root}/{name}/run={uuid.uuid4().hex}"
+        build().write.mode("errorifexists").parquet(path)
+        return path
+
+    movement_path = stored(MOVEMENT, lambda: members.movement(t, as_of))
 
     def stored_movement() -> DataFrame:
         return spark.read.parquet(movement_path)
 
     written = {MOVEMENT: movement_path}
     for name, build in _weekly_reports(t, as_of, stored_movement).items():
-        path = f"{root}/{name}"
-        if not exists(spark, f"{path}/_SUCCESS"):
-            build().write.mode("errorifexists").parquet(path)
-        written[name] = path
+        written[name] = stored(name, build)
     summaries = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                  .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
                  for name, path in written.items()]

@@ -26,11 +26,12 @@ from memberlens.sources.schemas import SCHEMAS
 from memberlens.sources.tables import ShopTables, as_tables
 
 
-def stream_table(t: ShopTables, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a table folder (or a one-file table) as a stream of its files."""
+def stream_table(t: ShopTables, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table folder (or a one-file table) as a stream of its files, by default all at once."""
     path = t.path(name)
-    reader = (t.spark.readStream.schema(SCHEMAS[name])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = t.spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_dir(t.spark, path):
         return reader.parquet(path)
     parent, file_name = path.rsplit("/", 1)
@@ -47,7 +48,7 @@ def _run_distinct(keys: DataFrame, key_cols: list[str], state_dir: str) -> DataF
 
 
 def stream_trial_joins_daily(spark: SparkSession, source, state_dir: str | None = None,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Running distinct trial customers per local day from a stream of registrations."""
     t = as_tables(spark, source)
     state_dir = state_dir or work_dir(spark, "stream_trial_joins_daily")
@@ -59,7 +60,7 @@ def stream_trial_joins_daily(spark: SparkSession, source, state_dir: str | None
 
 
 def stream_landing_visits(spark: SparkSession, source, state_dir: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running distinct landing visits per ISO week of shard from a stream of sessions."""
     t = as_tables(spark, source)
     state_dir = state_dir or work_dir(spark, "stream_landing_visits")
@@ -73,7 +74,7 @@ def stream_landing_visits(spark: SparkSession, source, state_dir: str | None = N
 
 
 def stream_delivery_ontime(spark: SparkSession, source, state_dir: str | None = None,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running on-time and late express deliveries per local day, deliveries streamed
     against the (static) order table."""
     t = as_tables(spark, source)
@@ -93,7 +94,7 @@ def stream_delivery_ontime(spark: SparkSession, source, state_dir: str | None =
 
 
 def stream_order_upsert(spark: SparkSession, source, state_dir: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current-orders table up to date from a stream of order exports."""
     t = as_tables(spark, source)
     state_dir = state_dir or work_dir(spark, "stream_order_upsert")

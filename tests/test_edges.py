@@ -168,6 +168,23 @@ def test_cohort_needs_exactly_sixty_days(spark, scratch_dir):
     assert first.retention_percent == 100.0
 
 
+def test_subscription_without_end_covers_no_days(spark, scratch_dir):
+    folder = write_tables(spark, scratch_dir, {
+        "trial_registration": [(1, 1, 10, utc(2019, 1, 1), "cybersource", "web", "x"), (2, 2, 20, utc(2019, 1, 1), "cod", "web", "x")],
+        "member_subscription": [(10 * c + k, c, start, end, start, 1) for c in (1, 2) for k, (start, end) in
+                                enumerate([(utc(2019, 1, 1), utc(2019, 3, 2)), (utc(2019, 5, 1), None)])]})
+    for job, members_ in ((cohorts.trial_cohort_card, 1), (cohorts.trial_cohort_noncard, 1), (cohorts.trial_cohort_all, 2)):
+        rows = job(spark, folder, as_of=date(2019, 6, 30)).collect()
+        assert max(r.in_week for r in rows) == date(2019, 2, 25)
+        assert {r.customer_in_first_week for r in rows} == {members_}
+
+
+def test_any_real_date_in_a_text_counts(spark):
+    texts = ["31/02/2019", "31/02/2019 or 01/03/2019", "soon", None]
+    df = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert [r[0] for r in df.select(labels.has_written_date(F.col("text"))).collect()] == [False, True, False, False]
+
+
 def test_week_key_rank_is_text_order(spark, scratch_dir):
     snap = [  # one made-up customer whose week keys sort '2019-10' < '2019-9' as text
         (date(2019, 3, 1), "2019-9", "new_subscription", 5, 5, 1, "Gói 1 Tháng", "A", "web", 1,

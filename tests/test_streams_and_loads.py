@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from memberlens.plans import loads, trials
+from memberlens.plans import loads, runs, trials
 from memberlens.plans.loads import CurrentOrders
 from memberlens.sources.tables import SchemaMismatch, ShopTables
 from memberlens.streaming import jobs
@@ -44,14 +44,14 @@ def test_upsert_shard_by_shard_equals_all_at_once(spark, small_dir, scratch_dir)
     part = t.shop_order.where(F.col("shard").isin(*shards))
     table = CurrentOrders(spark, os.path.join(scratch_dir, "stepwise"))
     for shard in reversed(shards):
-        table.merge(part.where(F.col("shard") == shard), [shard])
-    table.merge(part.where(F.col("shard") == shards[0]), [shards[0]])   # merged twice
+        table.merge(part.where(F.col("shard") == shard), {shard: 1})
+    table.merge(part.where(F.col("shard") == shards[0]), {shards[0]: 1})   # merged twice
     once = CurrentOrders(spark, os.path.join(scratch_dir, "once"))
-    once.merge(part, shards)
+    once.merge(part, dict.fromkeys(shards, 1))
     a, b = table.read(), once.read()
     assert a.count() == b.count() == part.select("entity_id").distinct().count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    assert table.merged_shards() == set(shards)
+    assert table.merged_shards() == dict.fromkeys(shards, 1)
 
 
 def test_upsert_rerun_keeps_table(spark, small_dir, scratch_dir):
@@ -61,6 +61,33 @@ def test_upsert_rerun_keeps_table(spark, small_dir, scratch_dir):
     assert first == second
 
 
+def test_upsert_takes_late_rows_and_survives_a_stop(spark, small_dir, scratch_dir):
+    orders = spark.read.parquet(os.path.join(small_dir, "shop_order.parquet"))
+    late = orders.where("entity_id % 2 = 0")
+    source, folder = os.path.join(scratch_dir, "shop_order.parquet"), os.path.join(scratch_dir, "current")
+    orders.where("entity_id % 2 = 1").write.parquet(source)
+    # A row without a key, made up for the test.
+    orders.limit(1).withColumn("entity_id", F.lit(None).cast("long")).write.mode("append").parquet(source)
+    t = ShopTables(spark, small_dir, paths={"shop_order": source})
+    # What a merge leaves behind that stopped after its first write.
+    orders.limit(3).write.parquet(os.path.join(folder, "quarantine", "v=1"))
+    loads.order_upsert_latest(spark, t, folder)
+    assert CurrentOrders(spark, folder).quarantined().count() == 1
+    late.write.mode("append").parquet(source)
+    t = ShopTables(spark, small_dir, paths={"shop_order": source})
+    table = loads.order_upsert_latest(spark, t, folder)
+    clean = loads.order_upsert_latest(spark, small_dir, os.path.join(scratch_dir, "clean"))
+    assert table.exceptAll(clean).count() == clean.exceptAll(table).count() == 0
+
+
+def test_weekly_run_takes_up_a_stopped_one(spark, small_dir, scratch_dir):
+    stopped = os.path.join(scratch_dir, "as_of=2019-06-30", "weekly_active_by_plan", "run=stopped")
+    os.makedirs(stopped)
+    first = sorted(runs.weekly_reports_run(spark, small_dir, output_dir=scratch_dir).collect())
+    assert stopped not in [row.path for row in first]
+    assert sorted(runs.weekly_reports_run(spark, small_dir, output_dir=scratch_dir).collect()) == first
+
+
 def test_schema_mismatch_fails(spark, small_dir, scratch_dir):
     bad = os.path.join(scratch_dir, "shop_order.parquet")
     (spark.read.parquet(os.path.join(small_dir, "shop_order.parquet"))
@@ -75,7 +102,7 @@ def test_merge_rewrites_only_touched_blocks(spark, small_dir, scratch_dir):
     shards = sorted(r[0] for r in t.shop_order.select("shard").distinct().collect())
     folder = os.path.join(scratch_dir, "blocks")
     table = CurrentOrders(spark, folder, block_ids=500)      # several blocks on small data
-    table.merge(t.shop_order, shards)
+    table.merge(t.shop_order, dict.fromkeys(shards, 1))
     first = table.read()
     blocks = {r[0] for r in first.select(F.expr("entity_id div 500")).distinct().collect()}
     assert len(blocks) > 1
@@ -84,7 +111,7 @@ def test_merge_rewrites_only_touched_blocks(spark, small_dir, scratch_dir):
     one = first.orderBy("entity_id").limit(1).withColumn("status", F.lit("changed")) \
         .withColumn("shard", F.lit("991231"))
     target = one.collect()[0]["entity_id"] // 500
-    v = table.merge(one, ["991231"])
+    v = table.merge(one, {"991231": 1})
     written = {int(n.split("=")[1]) for n in os.listdir(os.path.join(folder, "data", f"v={v}"))
                if n.startswith("block=")}
     assert written == {target}
