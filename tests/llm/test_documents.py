@@ -7,9 +7,11 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from memberlens.llm import (duplicate_lines, embedding_duplicates, language, near_duplicates, perplexity, privacy, quality)
 from memberlens.llm.components import connected_components
@@ -91,6 +93,13 @@ def test_slightly_edited_lines_are_one_group(spark):
     assert removed >= 9 and not any(row.n_removed for row in found if row.doc_id < 12)
 
 
+def test_lines_that_repeat_a_word_are_told_apart(spark):
+    texts = [f"{prose(k, 20)}{' same' * 300}" for k in range(8)]
+    docs = table(spark, texts).withColumn("row", F.col("doc_id"))
+    hashes = [row.bits for row in duplicate_lines.line_hashes(docs).collect()]
+    assert all(((a ^ b) % 2**64).bit_count() > duplicate_lines.MAX_BITS for a, b in combinations(hashes, 2))
+
+
 def test_text_counts():
     words = [f"w{k}" for k in range(20)]
     assert quality.text_counts(None) == quality.text_counts("") == quality.text_counts(" \n") == (0, 0, 0, 0, 0)
