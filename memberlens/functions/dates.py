@@ -55,12 +55,6 @@ def iso_key_padded(d: Column) -> Column:
                     F.lpad(F.weekofyear(d).cast("string"), 2, "0"))
 
 
-def pad_week_key(key: Column) -> Column:
-    """Zero-pad the week of an unpadded 'YYYY-W' key ('2019-7' -> '2019-07')."""
-    return F.concat(F.substring_index(key, "-", 1), F.lit("-"),
-                    F.lpad(F.substring_index(key, "-", -1), 2, "0"))
-
-
 def calendar_key(d: Column) -> Column:
     """Calendar year '-' two-digit ISO week: 2018-12-31 gives '2018-01'."""
     return F.concat(F.year(d).cast("string"), F.lit("-"),
@@ -124,10 +118,6 @@ def local_date_between(ts: Column, lo: date | None, hi: date | None,
     return cond
 
 
-def local_date_equals(ts: Column, d: date, tz: str = LOCAL_TZ) -> Column:
-    return local_date_between(ts, d, d, tz)
-
-
 def window_mondays(d: Column, days_before: int = 30) -> Column:
     """Mondays ``m`` whose window ``[m - days_before, m - 1]`` contains date ``d``.
 

@@ -5,9 +5,6 @@ its own condition, in two aggregation steps instead of one ``Expand`` per condit
 first one row per (group, key) holding a 0/1 flag per condition (partial aggregation
 collapses a hot key on the map side before the shuffle), then a sum of the flags per
 group.  Groups keep every row of the input, so no group is ever gathered in one task.
-
-``metric_rows`` turns a one-row frame of named values into tagged ``(Metrics, num)`` rows,
-the shape of the daily sheet.
 """
 
 from __future__ import annotations
@@ -38,24 +35,6 @@ def distinct_flag_counts(df: DataFrame, group_cols: Sequence[str], key: str,
     return per_key.agg(*sums)
 
 
-def metric_rows(values: DataFrame, labels: Mapping[str, str] | Sequence[str]) -> DataFrame:
-    """Unpivot a one-row frame into ``(Metrics string, num double)`` rows.
-
-    ``labels`` maps column names to metric labels (a sequence uses the names as labels).
-    """
-    pairs = labels.items() if isinstance(labels, Mapping) else [(c, c) for c in labels]
-    rows = F.array(*[
-        F.struct(F.lit(label).alias("Metrics"), F.col(quoted(column)).cast("double").alias("num"))
-        for column, label in pairs
-    ])
-    return values.select(F.inline(rows))
-
-
-def quoted(name: str) -> str:
-    """A column reference that takes dots and spaces in ``name`` literally."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Union frames of the same columns by name."""
     result = frames[0]

@@ -1,13 +1,9 @@
-"""Join building blocks.
+"""A join with the null rule of ``NOT IN``.
 
-* ``broadcast_if_small`` broadcasts a side only after checking it is small, else leaves
-  the join to a shuffle (and to adaptive execution, which may still broadcast it once
-  real sizes are known).
-* ``null_aware_anti_join`` keeps the rows ``key NOT IN (subquery)`` keeps, including the
-  rule that one null in the subquery empties the result, without Spark's null-aware
-  anti-join (which always broadcasts the subquery side).  It is a shuffled anti-join on
-  the non-null keys plus one scalar subquery (does the right side hold a null; is it
-  empty), evaluated once.
+``null_aware_anti_join`` keeps the rows ``key NOT IN (subquery)`` keeps, including the rule
+that one null in the subquery empties the result, without Spark's null-aware anti-join
+(which always broadcasts the subquery side).  It is a shuffled anti-join on the non-null
+keys plus one scalar subquery (does the right side hold a null; is it empty), evaluated once.
 """
 
 from __future__ import annotations
@@ -15,19 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables are broadcast only below this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def null_aware_anti_join(left: DataFrame, right: DataFrame, left_key: str,
                          right_key: str) -> DataFrame:

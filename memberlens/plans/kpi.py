@@ -171,7 +171,7 @@ def express_deliveries(t: ShopTables, delivered_in: Column,
              "order_type", "delivery_commitment_time")
     deliveries = (t.delivery_order.where(F.col("actual_delivery").isNotNull() & delivered_in)
                   .select("order_id", "actual_delivery"))
-    warehouses = t.dimension("warehouse_dim").select(F.col("id").alias("wh_id"), "code",
+    warehouses = t.warehouse_dim.select(F.col("id").alias("wh_id"), "code",
                                                       "region_id")
     pairs = (orders.join(deliveries, orders["entity_id"] == deliveries["order_id"])
              .join(warehouses, F.col("processing_warehouse_id") == F.col("wh_id"), "left"))

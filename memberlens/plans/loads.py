@@ -21,7 +21,7 @@ from memberlens.plans.common import days, setup
 from memberlens.session import work_dir
 from memberlens.sources.fs import child_dirs, exists
 from memberlens.sources.schemas import SCHEMAS
-from memberlens.sources.tables import as_tables
+from memberlens.sources.tables import as_tables, check_every_file
 
 ORDER_COLUMNS = [f.name for f in SCHEMAS["shop_order"].fields]
 
@@ -30,13 +30,15 @@ def order_shard_load(spark: SparkSession, source, from_shard: str | None = None,
                      to_shard: str | None = None, as_of: date | None = None) -> DataFrame:
     """Every order row whose shard lies in [from_shard, to_shard] (text order), unchanged.
 
-    The stored schema is checked before any row is read.  Defaults: the seven shards
-    ending on the reporting day.
+    The schema of every file with such rows is checked before they are returned.  Defaults:
+    the seven shards ending on the reporting day.
     """
     t, as_of = setup(spark, source, as_of)
     from_shard = from_shard or (as_of - days(6)).strftime("%y%m%d")
     to_shard = to_shard or as_of.strftime("%y%m%d")
-    return t.shards("shop_order", from_shard, to_shard).select(*ORDER_COLUMNS)
+    rows = t.shards("shop_order", from_shard, to_shard)
+    check_every_file(rows, t.path("shop_order"), "shop_order")
+    return rows.select(*ORDER_COLUMNS)
 
 
 def latest_per_order(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ plan, package-name classes, daily active members and the member-week plan table.
 
 from __future__ import annotations
 
+import zlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from memberlens.functions.labels import (
 from memberlens.operators.aggregates import union_all
 from memberlens.plans.common import days, setup
 from memberlens.plans.trials import rolling_week_start
+from memberlens.session import work_dir
 from memberlens.sources.tables import ShopTables, as_tables
 
 JOINS, EXPIRED, ACTIVE = "C.Joins", "B.Expired", "A.Active"
@@ -102,9 +104,30 @@ def movement(t: ShopTables, as_of: date) -> DataFrame:
 def subscriber_movement_weekly(spark: SparkSession, source,
                                as_of: date | None = None) -> DataFrame:
     """Per week and package: active, expired (negated) and joining members, plus totals
-    over packages (a customer in two packages counts in both)."""
+    over packages (a customer in two packages counts in both).
+
+    The result is stored as a table of the session's catalogue, which the weekly orders
+    reports read; running this again replaces it.
+    """
     t, as_of = setup(spark, source, as_of)
-    return movement(t, as_of)
+    name = movement_table(t, as_of)
+    # A folder of its own for each run: readers of the table as it was are not disturbed.
+    (movement(t, as_of).write.mode("overwrite")
+     .option("path", work_dir(spark, "subscriber_movement_weekly")).saveAsTable(name))
+    return spark.table(name)
+
+
+def movement_table(t: ShopTables, as_of: date) -> str:
+    """The name of the stored weekly movement: one for each snapshot table and reporting day."""
+    source = zlib.crc32(t.path("member_snapshot").encode())
+    return f"subscriber_movement_weekly_{as_of:%Y%m%d}_{source:08x}"
+
+
+def stored_movement(t: ShopTables, as_of: date) -> DataFrame:
+    """The weekly movement as stored, or stored now if it is not yet."""
+    name = movement_table(t, as_of)
+    return t.spark.table(name) if t.spark.catalog.tableExists(name) else \
+        subscriber_movement_weekly(t.spark, t, as_of)
 
 
 def active_by_plan(movement_rows: DataFrame) -> DataFrame:

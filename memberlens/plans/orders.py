@@ -26,7 +26,7 @@ from memberlens.functions.labels import (
     CANCELED, DEACTIVE, EXPRESS_PLAN, is_completed, order_number,
 )
 from memberlens.plans.common import days, setup
-from memberlens.plans.members import active_by_plan, member_week_rows, movement, week_slice
+from memberlens.plans.members import active_by_plan, member_week_rows, stored_movement, week_slice
 from memberlens.sources.tables import ShopTables, as_tables
 
 WINDOW_DAYS = 30
@@ -143,7 +143,7 @@ def weekly_orders_per_subscriber(t: ShopTables, as_of: date, express_only: bool,
         F.col("iosyearweek").alias("shop_week"),
         "total_order_shop", "total_customer_shop")
     if movement_rows is None:
-        movement_rows = movement(t, as_of)
+        movement_rows = stored_movement(t, as_of)
     plans = active_by_plan(movement_rows).select(
         F.col("iosyearweek").alias("plan_week"), F.col("product_type").alias("plan_type"),
         "product_name", "total_active")
@@ -203,7 +203,7 @@ def warehouse_orders_daily(spark: SparkSession, source) -> DataFrame:
                     .alias("express_orders"),
                     F.countDistinct(F.when(F.col("status") == CANCELED, no))
                     .alias("canceled_orders")))
-    warehouses = (t.dimension("warehouse_dim").select(F.col("id").alias("wh_id"), "code"))
+    warehouses = (t.warehouse_dim.select(F.col("id").alias("wh_id"), "code"))
     return (per_day.join(warehouses, F.col("processing_warehouse_id") == F.col("wh_id"), "left")
             .select("local_date", "processing_warehouse_id", "code", "orders", "buyers",
                     "express_orders", "canceled_orders"))

@@ -2,9 +2,8 @@
 
 Plan notes: the attribute filter becomes a left-semi join against the distinct product
 ids having the attribute (so a product with several store-view rows is not repeated),
-the fixed warehouse dimension is broadcast after a size check, and the product
-dimension (one row per product) is joined by a shuffle that adaptive execution may turn
-into a broadcast when it is small.
+and Spark broadcasts the warehouse and product dimensions only where their size in bytes is
+below its threshold.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ def eligible_products_by_warehouse(spark: SparkSession, source) -> DataFrame:
              .select("warehouse_id", "product_id")
              .join(eligible, F.col("product_id") == F.col("e_product"), "left_semi"))
     warehouses = (
-        t.dimension("warehouse_dim").select(F.col("id").alias("wh_id"), "name", "code"))
+        t.warehouse_dim.select(F.col("id").alias("wh_id"), "name", "code"))
     products = t.product_dim.select(F.col("product_id").alias("p_product"), "seller_id")
     joined = (stock.join(warehouses, F.col("warehouse_id") == F.col("wh_id"), "left")
               .join(products, F.col("product_id") == F.col("p_product"), "left"))

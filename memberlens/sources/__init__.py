@@ -1,6 +1,6 @@
 """Table schemas and schema-checked reads."""
 
-from memberlens.sources.schemas import NOT_NULL, SCHEMAS
+from memberlens.sources.schemas import SCHEMAS
 from memberlens.sources.tables import SchemaMismatch, ShopTables, as_tables, read_table
 
-__all__ = ["NOT_NULL", "SCHEMAS", "SchemaMismatch", "ShopTables", "as_tables", "read_table"]
+__all__ = ["SCHEMAS", "SchemaMismatch", "ShopTables", "as_tables", "read_table"]

@@ -74,20 +74,4 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# Columns each table promises never to hold nulls; used by the quality jobs and tests.
-NOT_NULL: dict[str, tuple[str, ...]] = {
-    "shop_order": ("created_at", "entity_id", "increment_id", "shard", "status"),
-    "delivery_order": ("order_id", "shard"),
-    "warehouse_dim": ("code", "id", "name"),
-    "stock_item": ("product_id", "updated_at", "warehouse_id"),
-    "product_dim": ("product_id", "product_name"),
-    "product_attr": ("attribute_code", "product_id", "store_id", "value"),
-    "member_snapshot": ("created_date", "customer_id", "date", "iosyearweek", "order_code", "order_id"),
-    "trial_registration": ("created_at", "customer_id", "id", "trial_sub_id"),
-    "member_subscription": ("created_at", "customer_id", "id", "start_date"),
-    "sub_purchase": ("order_code", "status"),
-    "renewal_reminder": ("customer_id",),
-    "web_session": ("fullVisitorId", "shard", "visitId", "visitStartTime"),
-}
-
-__all__ = ["SCHEMAS", "NOT_NULL", "HIT"]
+__all__ = ["SCHEMAS", "HIT"]

@@ -4,12 +4,15 @@ A table lives at ``<root>/<name>.parquet`` (one file, or a folder of files, poss
 partitioned by ``shard=yymmdd``).  Reads compare the stored schema with the expected one
 before any row is read, so a missing column or a changed type fails the job instead of
 giving wrong rows; the expected schema is then applied so that partition columns keep
-their text type and only the columns a plan uses are read.
+their text type and only the columns a plan uses are read.  Spark takes the schema of a
+folder from one of its files; ``check_every_file`` holds for loads that need all of them.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +49,41 @@ def check_schema(found: StructType, expected: StructType, name: str) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def _stored_columns(spark: SparkSession, path: str, name: str) -> StructType:
+    """The columns of table ``name`` that its files hold, without those of folder names.
+
+    Folder names such as ``shard=190612`` hold text, whatever type Spark would infer.
+    """
+    expected = SCHEMAS[name]
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(path).columns
+    if set(expected.names) <= set(stored):
+        return expected
+    in_names = set(spark.read.parquet(path).columns) - set(stored)
+    return StructType([field for field in expected.fields if field.name not in in_names])
+
+
 def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
     """Read one table with its expected schema, checking the stored schema first."""
-    expected = SCHEMAS[name]
     if check:
-        check_schema(spark.read.parquet(path).schema, expected, name)
-    return spark.read.schema(expected).parquet(path)
+        stored = spark.read.option("recursiveFileLookup", "true").parquet(path).schema
+        check_schema(stored, _stored_columns(spark, path, name), name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def check_every_file(rows: DataFrame, path: str, name: str) -> None:
+    """Raise ``SchemaMismatch`` when any file that ``rows`` of table ``name`` come from differs.
+
+    Only the footers of files with such rows are read, a few at a time.
+    """
+    spark = rows.sparkSession
+    expected = _stored_columns(spark, path, name)
+    files = [unquote(row[0]) for row in rows.select("_metadata.file_path").distinct().collect()]
+
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(file).schema, expected, f"{name}, file {file}")
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(check, files))
 
 
 class ShopTables:
@@ -68,7 +100,6 @@ class ShopTables:
         self.paths = dict(paths or {})
         self.check = check
         self._cache: dict[str, DataFrame] = {}
-        self._small: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
         return self.paths.get(name, f"{self.root}/{name}.parquet")
@@ -78,16 +109,11 @@ class ShopTables:
             self._cache[name] = read_table(self.spark, self.path(name), name, self.check)
         return self._cache[name]
 
-    def dimension(self, name: str, max_rows: int = 1_000_000) -> DataFrame:
-        """A dimension table, marked for broadcast when it holds at most ``max_rows`` rows.
-
-        The size check reads at most ``max_rows + 1`` rows and is done once per table;
-        a larger table is returned unmarked and joined by a shuffle.
-        """
-        df = self.table(name)
-        if name not in self._small:
-            self._small[name] = df.limit(max_rows + 1).count() <= max_rows
-        return F.broadcast(df) if self._small[name] else df
+    def replaced(self, **tables: DataFrame) -> ShopTables:
+        """The same tables with those named taken from DataFrames."""
+        other = ShopTables(self.spark, self.root, self.paths, self.check)
+        other._cache = self._cache | tables
+        return other
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

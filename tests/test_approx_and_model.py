@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta, timezone
 
 import numpy as np
+import pytest
 
 from memberlens.plans import approx, propensity
 from memberlens.plans.common import reference_sql
@@ -90,3 +92,13 @@ def test_propensity_learns_a_planted_signal(spark, scratch_dir):
     scored = propensity.score_trials(features, as_of=date(2019, 6, 30))
     assert scored.count() == 400
     assert trial_payment_flags(t).count() == 400
+
+    day = date(2019, 4, 10)
+    later = datetime(2019, 4, 12, tzinfo=timezone.utc)
+    cut = {"trial_registration": [r for r in reg if r[3] < later],
+           "member_subscription": [s for s in subs if s[4] < later]}
+    known = propensity.trial_renewal_propensity(
+        spark, write_tables(spark, os.path.join(scratch_dir, "cut"), cut), day)
+    every = propensity.trial_renewal_propensity(spark, folder, day)
+    scores = [{row.customer_id: row.score for row in found.collect()} for found in (known, every)]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-4) and 0 < len(scores[1]) < 400

@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from memberlens.plans import loads, runs, trials
+from memberlens.plans import loads, members, orders, runs, trials
 from memberlens.plans.loads import CurrentOrders
 from memberlens.sources.tables import SchemaMismatch, ShopTables
 from memberlens.streaming import jobs
@@ -97,6 +97,36 @@ def test_schema_mismatch_fails(spark, small_dir, scratch_dir):
         loads.order_shard_load(spark, t, "190101", "191231")
 
 
+def test_any_file_without_a_column_fails(spark, small_dir, scratch_dir):
+    rows = spark.read.parquet(os.path.join(small_dir, "shop_order.parquet"))
+    days = [row[0] for row in rows.select("shard").distinct().orderBy("shard").limit(3).collect()]
+    path = os.path.join(scratch_dir, "shop order.parquet")
+    for day in days:
+        columns = ["shard", *["customer_id"] * (day == days[2])]
+        rows.where(F.col("shard") == day).drop(*columns).coalesce(1).write.parquet(f"{path}/shard={day}")
+    t = ShopTables(spark, small_dir, paths={"shop_order": path})
+    for infer in ("true", "false"):
+        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", infer)
+        found = loads.order_shard_load(spark, t, days[0], days[1])
+        wanted = rows.where(F.col("shard") <= days[1]).select(found.columns)
+        assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+        with pytest.raises(SchemaMismatch):
+            loads.order_shard_load(spark, t, days[0], days[2])
+
+
+def test_weekly_orders_read_the_stored_movement(spark, small_dir, scratch_dir):
+    t = ShopTables(spark, small_dir)
+    day = t.latest_snapshot_day()
+    members.subscriber_movement_weekly(spark, t)
+    report = sorted(orders.weekly_orders_per_subscriber_all(spark, t).collect(), key=str)
+    (members.movement(t, day).withColumn("qty", F.col("qty") + 1000).write.mode("overwrite")
+     .option("path", os.path.join(scratch_dir, "changed")).saveAsTable(members.movement_table(t, day)))
+    changed = sorted(orders.weekly_orders_per_subscriber_all(spark, t).collect(), key=str)
+    assert sum(r.total_active_subs or 0 for r in changed) > sum(r.total_active_subs or 0 for r in report)
+    members.subscriber_movement_weekly(spark, t)
+    assert sorted(orders.weekly_orders_per_subscriber_all(spark, t).collect(), key=str) == report
+
+
 def test_merge_rewrites_only_touched_blocks(spark, small_dir, scratch_dir):
     t = ShopTables(spark, small_dir)
     shards = sorted(r[0] for r in t.shop_order.select("shard").distinct().collect())
