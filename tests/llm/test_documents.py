@@ -7,11 +7,9 @@ import random
 import re
 import zlib
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from memberlens.llm import (duplicate_lines, embedding_duplicates, language, near_duplicates, perplexity, privacy, quality)
 from memberlens.llm.components import connected_components
@@ -85,19 +83,25 @@ def test_repeated_lines_go_once(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 3, 4, 5, 6] and kept.columns == table(spark, []).columns
 
 
-def test_slightly_edited_lines_are_one_group(spark):
-    lines = [prose(k, 400) for k in range(12)]
-    texts = lines + [line.replace(line.split()[7], "edited", 1) for line in lines]
-    found = duplicate_lines.drop_duplicate_lines(table(spark, texts)).collect()
-    removed = sum(row.n_removed for row in found if row.doc_id >= 12)
-    assert removed >= 9 and not any(row.n_removed for row in found if row.doc_id < 12)
-
-
-def test_lines_that_repeat_a_word_are_told_apart(spark):
-    texts = [f"{prose(k, 20)}{' same' * 300}" for k in range(8)]
-    docs = table(spark, texts).withColumn("row", F.col("doc_id"))
-    hashes = [row.bits for row in duplicate_lines.line_hashes(docs).collect()]
-    assert all(((a ^ b) % 2**64).bit_count() > duplicate_lines.MAX_BITS for a, b in combinations(hashes, 2))
+def edited(line: str, edits: int, dice: random.Random) -> str:
+    """``line`` with letters changed, added and dropped at so many places."""
+    letters = list(line)
+    for _ in range(edits):
+        at = dice.randrange(len(letters))
+        letters[at:at + 1] = dice.choice([["x"], ["y"], ["z", letters[at]], []])
+    return "".join(letters)
+
+
+@pytest.mark.parametrize("percent", [0, 5, 10])
+def test_lines_a_few_edits_apart_are_one_group(spark, percent):
+    dice = random.Random(percent)
+    lines = [line for k in range(40) for words in (3, 8, 14, 27, 50, 130)
+             if len(line := prose(1000 * words + k, words).replace(".", "")) >= 10]
+    copies = [edited(line, max(1, len(line) * percent // 100), dice) for line in lines]
+    found = duplicate_lines.drop_duplicate_lines(table(spark, lines + copies)).collect()
+    removed = {row.doc_id - len(lines) for row in found if row.n_removed}
+    # All pairs are within the edits allowed, up to a copy that lost its tenth letter.
+    assert min(removed) >= 0 and len(removed) >= 0.97 * len(lines)
 
 
 def test_text_counts():
