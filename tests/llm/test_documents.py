@@ -104,6 +104,23 @@ def test_lines_a_few_edits_apart_are_one_group(spark, percent):
     assert min(removed) >= 0 and len(removed) >= 0.97 * len(lines)
 
 
+def test_book_length_lines_share_windows(spark):
+    words = [f"{k:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for k in range(33_000)]
+    lines = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(["changed", *words[1:]]))], "line long, text string")
+    found = {1: set(), 2: set()}
+    for row in duplicate_lines.line_windows(lines).collect():
+        found[row.line].add(row.key)
+    assert len(found[1] & found[2]) > 0.9 * len(found[1]) > 0
+
+
+def test_equal_rows_do_not_hide_an_edited_line(spark):
+    lines = [prose(k, 100) for k in range(5)]
+    copies = [f"{line} x" for line in lines]
+    docs = table(spark, lines * 1500 + copies, [k for _ in range(1500) for k in range(5)] + list(range(5, 10)))
+    found = duplicate_lines.drop_duplicate_lines(docs).where("n_removed > 0").collect()
+    assert sorted(row.doc_id for row in found) == [5, 6, 7, 8, 9]
+
+
 def test_text_counts():
     words = [f"w{k}" for k in range(20)]
     assert quality.text_counts(None) == quality.text_counts("") == quality.text_counts(" \n") == (0, 0, 0, 0, 0)
