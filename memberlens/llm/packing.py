@@ -45,7 +45,12 @@ def _exact_fill(counts: np.ndarray, gap: int) -> tuple[int, ...] | None:
     for first in np.flatnonzero(have[:gap])[::-1].tolist():
         if 3 * first < gap:
             break
-        if (found := pair(gap - first, first)) and _uses((first, *found), counts):
+        counts[first] -= 1  # taken while its pair is looked for
+        have[first] = counts[first] > 0
+        found = pair(gap - first, first)
+        counts[first] += 1
+        have[first] = True
+        if found:
             return (first, *found)
     return None
 

@@ -80,6 +80,12 @@ def test_packing_plan_uses_every_piece_and_fills_gaps():
         assert sum(times for _, times in plan) <= max(-(-total // capacity), large) * 1.1 + 1
 
 
+def test_three_lengths_fill_a_gap_when_the_first_pair_is_short_of_pieces():
+    counts = np.bincount([4, 2, 3, 3], minlength=11)
+    assert packing._exact_fill(counts, 10) == (4, 3, 3)
+    assert counts.tolist() == np.bincount([4, 2, 3, 3], minlength=11).tolist()
+
+
 def test_packed_documents_lie_gapless(spark, scratch_dir):
     rows = packing.packed_documents(spark, folder(table(spark, TEXTS), scratch_dir)).collect()
     places = defaultdict(list)
