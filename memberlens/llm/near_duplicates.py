@@ -4,7 +4,8 @@ In each of several independent trees a document follows a few paths; every step
 on the document's minwise token under one more hash function, so two documents share a
 step with a chance equal to their similarity.  Nodes that few documents reach are
 compared exhaustively on full sets, larger ones in blocks that share one document and
-then branch further.  Documents already known to hang together need no more comparing,
+then branch further; what is still large at the last step is compared block by block with
+all of it.  Documents already known to hang together need no more comparing,
 so a large group of near copies is worked off once.  Exact copies count as one document.
 """
 
@@ -24,9 +25,11 @@ from memberlens.session import work_dir
 #: Words in a shingle and the least similarity of a link, in percent.
 SHINGLE, SIMILAR = 5, 75
 #: Two documents of similarity 0.75 miss each other in a tree with a chance of
-#: 0.25 ** BRANCHES, so in all trees with one of 4 in a million.
+#: 0.25 ** BRANCHES, so in all trees with one of 4 in a million; 6 where all nodes down to
+#: the last level are large.
 TREES, BRANCHES, LEVELS = 3, 3, 3
-#: A node with more documents is compared in blocks of this size and branches further.
+#: A node with more documents is compared in blocks of this size and branches further; at
+#: the last level, in all pairs of blocks of half the size.
 NODE_DOCUMENTS = 1000
 
 _TOKENS = TREES * BRANCHES * LEVELS
@@ -125,10 +128,18 @@ def _open_nodes(rows: DataFrame) -> DataFrame:
 
 
 def _compare(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) within nodes; the blocks of a large node share its first document."""
-    blocks = F.ceil(F.col("size") / NODE_DOCUMENTS).cast("int")
-    block = F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0), blocks - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("id"), blocks).cast("int")))
+    """Links (a, b) within nodes; the blocks of a large node share its first document.
+
+    Large nodes that branch no further are compared in full, each two blocks together.
+    """
+    blocks = F.ceil(F.col("size") / NODE_DOCUMENTS).cast("long")
+    block = F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("id"), blocks)))
+    halves = F.ceil(2 * F.col("size") / NODE_DOCUMENTS).cast("long")
+    own = F.pmod(F.xxhash64("id"), halves)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), halves - 1), lambda other: other != own)
+    pairs = F.transform(others, lambda other: F.least(own, other) * halves + F.greatest(own, other))
+    block = F.when((F.col("level") == LEVELS) & (F.col("size") > NODE_DOCUMENTS), pairs).otherwise(block)
 
     def links(columns: list[list]) -> Iterator[tuple]:
         ids, sets = columns[0], [shingle_set(text) for text in columns[1]]

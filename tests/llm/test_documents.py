@@ -57,6 +57,16 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         (k, len(some), low[k], low[k] == k) for k, some in enumerate(sets)]
 
 
+def test_large_nodes_are_compared_in_full_at_the_last_level(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_DOCUMENTS", 8)
+    template = " ".join(f"t{k}" for k in range(80))
+    # Documents have 70% of their shingles in common, and each two neighbours 77%.
+    texts = [(k, " ".join([template, *(f"pair{k // 2}x{j}" for j in range(4)), *(f"own{k}x{j}" for j in range(12))])) for k in range(40)]
+    rows = spark.createDataFrame([(1, k, near_duplicates.LEVELS, 40, 0) for k, _ in texts], "node long, id long, level int, size long, first long")
+    links = near_duplicates._compare(rows, spark.createDataFrame(texts, "id long, text string")).collect()
+    assert {(min(link), max(link)) for link in links} == {(k, k + 1) for k in range(0, 40, 2)}
+
+
 def test_embedding_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "BLOCK", 40)
     dice = np.random.default_rng(3)
