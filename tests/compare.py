@@ -8,17 +8,13 @@ import os
 
 import duckdb
 
-TABLES = ["shop_order", "delivery_order", "warehouse_dim", "stock_item", "product_dim",
-          "product_attr", "member_snapshot", "trial_registration", "member_subscription",
-          "sub_purchase", "renewal_reminder", "web_session"]
-
-
 def run_duckdb(sql: str, tables_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(tables_dir)):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, file)}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     return columns, cur.fetchall()
