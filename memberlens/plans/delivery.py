@@ -21,7 +21,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from memberlens.functions.dates import calendar_key, iso_key, local_date, local_ts, local_ts_between
+from memberlens.functions.dates import (
+    calendar_key, iso_key, local_date, local_ts, local_ts_between, ntz_literal, py_yymmdd,
+)
 from memberlens.functions.labels import CANCELED, EXPRESS_PLAN, written_deadline
 from memberlens.operators.chains import chain_roots
 from memberlens.plans.common import days, end_of_day, setup
@@ -180,3 +182,47 @@ def express_delivery_delay_by_plan(spark: SparkSession, source) -> DataFrame:
             .select("code", "iosyearweek", "service", "deliveries", "mean_hours",
                     (F.col("q")[0] / 60.0).alias("p50_hours"),
                     (F.col("q")[1] / 60.0).alias("p90_hours")))
+
+
+def orders_as_exported(t: ShopTables, to_shard: str) -> DataFrame:
+    """Every order as its latest export up to ``to_shard`` shows it, with its written deadline.
+
+    The deadline is read before orders are grouped, so shipping texts are not shuffled.
+    """
+    orders = t.shards("shop_order", to_shard=to_shard).where(F.col("entity_id").isNotNull())
+    express = F.coalesce(F.col("shipping_plan_id") == EXPRESS_PLAN, F.lit(False))
+    row = F.struct("shard", "increment_id", "original_increment_id", "status", "is_virtual", "processing_warehouse_id",
+                   express.alias("express"),
+                   F.when(express, local_ts(F.col("delivery_commitment_time")))
+                   .when(F.col("original_increment_id").isNull(), written_deadline(F.col("shipping_description")))
+                   .alias("own_deadline"))
+    return orders.groupBy("entity_id").agg(F.max(row).alias("r")).select("entity_id", "r.*")
+
+
+def overdue_orders(spark: SparkSession, source, as_of: date | None = None, now: datetime | None = None) -> DataFrame:
+    """Every order still open after its promised delivery, with the hours it is overdue.
+
+    ``now`` is a local datetime (default: the end of the reporting day).  Exports and deliveries
+    after it are not looked at.  Deadlines follow ``order_delivery_deadline``; if the replaced
+    order has several, the latest counts.  Columns: entity_id, increment_id, code, metric,
+    delivery_deadline, hours_overdue.
+    """
+    t, as_of = setup(spark, source, as_of)
+    now = now or end_of_day(as_of)
+    to_shard = py_yymmdd(now.date())
+    still_open = orders_as_exported(t, to_shard).where(
+        (F.col("status") == "processing") & (F.coalesce("is_virtual", F.lit(0)) == 0) & (F.col("processing_warehouse_id") != 0))
+    replaced = (t.shards("shop_order", to_shard=to_shard).where(F.col("status") == CANCELED)
+                .groupBy(F.col("increment_id").alias("replaced_id"))
+                .agg(F.max(written_deadline(F.col("shipping_description"))).alias("replaced_deadline")))
+    delivered = t.delivery_order.where(local_ts(F.col("actual_delivery")) <= ntz_literal(now)).select("order_id")
+    warehouses = t.warehouse_dim.select(F.col("id").alias("wh_id"), "code")
+    by_original = ~F.col("express") & (F.col("original_increment_id") == F.col("replaced_id"))
+    return (still_open.join(delivered, F.col("entity_id") == F.col("order_id"), "left_anti")
+            .join(replaced, by_original, "left")
+            .withColumn("delivery_deadline", F.coalesce("own_deadline", "replaced_deadline"))
+            .where(F.col("delivery_deadline") < ntz_literal(now))
+            .join(warehouses, F.col("processing_warehouse_id") == F.col("wh_id"), "left")
+            .select("entity_id", "increment_id", "code", F.when(F.col("express"), "express").otherwise("standard").alias("metric"),
+                    "delivery_deadline",
+                    (F.timestamp_diff("MICROSECOND", F.col("delivery_deadline"), ntz_literal(now)) / 3.6e9).alias("hours_overdue")))

@@ -19,7 +19,7 @@ from memberlens.functions.dates import (
     iso_key, iso_key_padded, py_sunday_start, py_yymmdd, shard_date,
 )
 from memberlens.plans.common import days, setup
-from memberlens.sources.tables import ShopTables
+from memberlens.sources.tables import ShopTables, as_tables
 
 LANDING = "/hoivien"
 LANDING_LABEL = "Landing"
@@ -103,6 +103,28 @@ def session_hits_flatten(spark: SparkSession, source, from_shard: str | None = N
                        F.col("hit.type").alias("hit_type"))
 
 
+def landing_purchase_funnel(spark: SparkSession, source) -> DataFrame:
+    """Weekly landing-page visits by entry path, and the share that goes on to a purchase.
+
+    A session enters by its first hit on the landing page; a purchase counts if it comes after that hit.
+    Hits stay in their arrays.  A visit exported twice counts once per week and path.
+    Columns: isoyearweek, page_path, visits, purchases, rate.
+    """
+    t = as_tables(spark, source)
+    paths = F.col("hits.page.pagePath")
+    entry = F.array_position(F.transform(paths, lambda p: F.coalesce(p.startswith(LANDING), F.lit(False))), F.lit(True))
+    later = F.slice(F.col("hits.transaction.transactionId"), F.col("entry").cast("int") + 1, F.size("hits"))
+    landed = (t.web_session.where(F.col("fullVisitorId").isNotNull() & F.col("visitId").isNotNull())
+              .select("shard", "fullVisitorId", "visitId", "hits", entry.alias("entry")).where("entry > 0")
+              .select(iso_key_padded(shard_date(F.col("shard"))).alias("isoyearweek"), "fullVisitorId", "visitId",
+                      path_class(F.element_at(paths, F.col("entry").cast("int"))).alias("page_path"),
+                      F.exists(later, lambda sale: sale.isNotNull()).cast("int").alias("bought")))
+    return (landed.groupBy("isoyearweek", "page_path", "fullVisitorId", "visitId").agg(F.max("bought").alias("bought"))
+            .groupBy("isoyearweek", "page_path")
+            .agg(F.count(F.lit(1)).alias("visits"), F.sum("bought").alias("purchases"))
+            .withColumn("rate", F.col("purchases") / F.col("visits")))
+
+
 def landing_visits_by_week(sessions: DataFrame) -> DataFrame:
     """Distinct visits per unpadded ISO week of shard: with a landing path anywhere in a
     hit's path, and with a path starting with it."""

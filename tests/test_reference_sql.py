@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from memberlens.plans import cohorts, delivery, kpi, loads, members, orders, products, quality
+from memberlens.plans import cohorts, delivery, kpi, lifecycle, loads, members, orders, products, quality
 from memberlens.plans import traffic, trials
 from memberlens.plans.common import reference_sql
 from memberlens.streaming import jobs as streams
@@ -68,6 +68,12 @@ REPORTS = {
     "warehouse_orders_daily": orders.warehouse_orders_daily,
     "express_delivery_delay_by_plan": delivery.express_delivery_delay_by_plan,
     "reminder_renewal_conversion": trials.reminder_renewal_conversion,
+    "snapshot_subscription_audit": lifecycle.snapshot_subscription_audit,
+    "package_transitions": lifecycle.package_transitions,
+    "membership_order_uplift": lifecycle.membership_order_uplift,
+    "member_profile": lifecycle.member_profile,
+    "landing_purchase_funnel": traffic.landing_purchase_funnel,
+    "overdue_orders": delivery.overdue_orders,
 }
 
 STREAMS = {
