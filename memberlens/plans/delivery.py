@@ -38,12 +38,10 @@ def deadlines(t: ShopTables) -> DataFrame:
     orders = t.shop_order
     express = F.col("shipping_plan_id") == EXPRESS_PLAN
     standard = F.coalesce(~express, F.lit(True))
-    by_commitment = orders.where(express).select(
-        "increment_id", F.lit("express").alias("metric"),
-        local_ts(F.col("delivery_commitment_time")).alias("delivery_deadline"))
-    by_own_text = orders.where(standard & F.col("original_increment_id").isNull()).select(
-        "increment_id", F.lit("standard").alias("metric"),
-        written_deadline(F.col("shipping_description")).alias("delivery_deadline"))
+    own = orders.where(express | F.col("original_increment_id").isNull()).select(
+        "increment_id", F.when(express, F.lit("express")).otherwise("standard").alias("metric"),
+        F.when(express, local_ts(F.col("delivery_commitment_time")))
+        .otherwise(written_deadline(F.col("shipping_description"))).alias("delivery_deadline"))
     replacements = (orders.where(standard & F.col("original_increment_id").isNotNull())
                     .select("increment_id", "original_increment_id").distinct())
     canceled = (orders.where(F.col("status") == CANCELED)
@@ -55,7 +53,7 @@ def deadlines(t: ShopTables) -> DataFrame:
                               "left")
                         .select("increment_id", F.lit("standard").alias("metric"),
                                 F.col("canceled_deadline").alias("delivery_deadline")))
-    return (by_commitment.unionByName(by_own_text).unionByName(by_original_text).distinct())
+    return own.unionByName(by_original_text).distinct()
 
 
 def order_delivery_deadline(spark: SparkSession, source) -> DataFrame:

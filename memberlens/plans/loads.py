@@ -6,7 +6,8 @@ numbered versions; a merge rewrites only the blocks its rows fall in, records wh
 shards it holds, and commits by writing the version's block manifest last, so a merge
 stopped halfway is simply redone.  Choosing the
 winner by the greatest (shard, whole row) makes merges order-independent and idempotent:
-merging shards one at a time in any order, all at once, or twice, gives the same table.
+merging shards one at a time in any order, all at once, or twice, gives the same table.  Only an
+export written anew depends on order: it replaces the rows its shard gave before.
 Rows without an ``entity_id`` go to a quarantine folder beside the versions.
 """
 
@@ -117,12 +118,12 @@ class CurrentOrders:
         return self._read_blocks(self._manifest(v))
 
     def merged_shards(self) -> dict[str, int]:
-        """Each merged shard and how many export rows it had then (-1 if not counted)."""
+        """Each merged shard with the fingerprint of the export that was merged (0 if not known)."""
         v = self.version()
         log = f"{self.folder}/shards/v={v}"
         if v == 0 or not exists(self.spark, log):
             return {}
-        return {r["shard"]: r["rows"] for r in self.spark.read.parquet(log).collect()}
+        return {r["shard"]: r["export"] for r in self.spark.read.parquet(log).collect()}
 
     def quarantined(self) -> DataFrame:
         """Distinct rows without an ``entity_id`` from merges that were completed.
@@ -137,7 +138,8 @@ class CurrentOrders:
     def merge(self, rows: DataFrame, shards: dict[str, int] | None = None) -> int:
         """Merge export rows; returns the new version number.
 
-        ``shards`` names the export shards that ``rows`` hold and their numbers of rows.
+        ``shards`` names the export shards that ``rows`` hold and their fingerprints.  Where a
+        stored row comes from the same shard, the export given now wins.
         """
         rows = rows.select(*ORDER_COLUMNS)
         current_version = self.version()
@@ -159,12 +161,13 @@ class CurrentOrders:
         # shuffle, a large block is split over several tasks, and a block is written as
         # a few files rather than one per task.
         incoming = latest_per_order(rows)
-        combined = current.unionByName(incoming).select(*ORDER_COLUMNS, self._block())
+        combined = current.withColumn("incoming", F.lit(False)).unionByName(incoming.withColumn("incoming", F.lit(True)))
+        combined = combined.select("incoming", *ORDER_COLUMNS, self._block())
         merged = latest_per_order(combined.repartitionByRange("block", "entity_id"),
-                                  within=("block",))
+                                  within=("block",)).drop("incoming")
         (merged.write.mode("errorifexists").partitionBy("block")
          .parquet(f"{self.folder}/data/v={new_version}"))
-        self.spark.createDataFrame(held, "shard string, rows long").coalesce(1) \
+        self.spark.createDataFrame(held, "shard string, export long").coalesce(1) \
             .write.mode("errorifexists").parquet(f"{self.folder}/shards/v={new_version}")
         holders.update({b: new_version for b in touched})
         self.spark.createDataFrame(sorted(holders.items()), "block long, version int") \
@@ -173,24 +176,36 @@ class CurrentOrders:
         return new_version
 
 
+def export_fingerprints(exports: DataFrame) -> dict[str, int]:
+    """For each export shard, a number that changes with the files its rows lie in.
+
+    Only the shard column is read.  The driver gets one number per day of exports.
+    """
+    files = exports.where(F.col("shard").isNotNull()).select(
+        "shard", F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
+    return dict(map(tuple, files.distinct().groupBy("shard").agg(F.bit_xor("file")).collect()))
+
+
 def order_upsert_latest(spark: SparkSession, source, table_dir: str | None = None,
                         shards: list[str] | None = None) -> DataFrame:
     """Merge order exports into the current-orders table and return the table.
 
-    ``shards`` lists the export shards to merge (default: every shard that is new or has
-    more rows than when it was merged, in one merge).  ``table_dir`` defaults to a new folder under the checkpoint root.
+    ``shards`` lists the export shards to merge (default: every shard that is new or whose files
+    have changed since it was merged, in one merge).  An export written anew replaces the rows it
+    gave before; orders that it no longer holds keep theirs.  ``table_dir`` defaults to a new folder
+    under the checkpoint root.
     """
     t = as_tables(spark, source)
     table = CurrentOrders(spark, table_dir or work_dir(spark, "current_orders"))
     exports = t.shop_order
     if shards is None:
         held = table.merged_shards()
-        found = {r["shard"]: r["count"] for r in exports.groupBy("shard").count().collect() if r["shard"] is not None}
-        todo = {shard: n for shard, n in found.items() if held.get(shard) != n}
+        found = export_fingerprints(exports)
+        todo = {shard: files for shard, files in found.items() if held.get(shard) != files}
         same = [shard for shard in found if shard not in todo]
         pending = exports.where(F.col("shard").isNull() | ~F.col("shard").isin(*same)) if same else exports
     else:
-        todo = dict.fromkeys(shards, -1)
+        todo = dict.fromkeys(shards, 0)
         pending = exports.where(F.col("shard").isin(*todo))
     if todo or table.version() == 0:
         table.merge(pending, todo)

@@ -28,10 +28,13 @@ from memberlens.operators.aggregates import union_all
 from memberlens.plans.common import days, setup
 from memberlens.plans.trials import rolling_week_start
 from memberlens.session import work_dir
+from memberlens.sources.fs import fingerprint
 from memberlens.sources.tables import ShopTables, as_tables
 
 JOINS, EXPIRED, ACTIVE = "C.Joins", "B.Expired", "A.Active"
 AUTO_RENEW_OK = 1
+#: Table property that names the files a stored result was built from.
+BUILT_FROM = "memberlens.built_from"
 
 
 def _rolling_rows(t: ShopTables, as_of: date) -> DataFrame:
@@ -110,11 +113,7 @@ def subscriber_movement_weekly(spark: SparkSession, source,
     reports read; running this again replaces it.
     """
     t, as_of = setup(spark, source, as_of)
-    name = movement_table(t, as_of)
-    # A folder of its own for each run: readers of the table as it was are not disturbed.
-    (movement(t, as_of).write.mode("overwrite")
-     .option("path", work_dir(spark, "subscriber_movement_weekly")).saveAsTable(name))
-    return spark.table(name)
+    return store_movement(t, as_of, movement(t, as_of))
 
 
 def movement_table(t: ShopTables, as_of: date) -> str:
@@ -123,11 +122,27 @@ def movement_table(t: ShopTables, as_of: date) -> str:
     return f"subscriber_movement_weekly_{as_of:%Y%m%d}_{source:08x}"
 
 
+def store_movement(t: ShopTables, as_of: date, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as the weekly movement, with a note of the snapshot files it was built from.
+
+    Each run writes a folder of its own, so readers of the table as it was are not disturbed.
+    The note comes last and describes the files as they were before the rows were read: a
+    table that a stopped run or a changing snapshot left behind is built again.
+    """
+    name, built_from = movement_table(t, as_of), fingerprint(t.spark, t.path("member_snapshot"))
+    rows.write.mode("overwrite").option("path", work_dir(t.spark, "subscriber_movement_weekly")).saveAsTable(name)
+    t.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{BUILT_FROM}' = '{built_from}')")
+    return t.spark.table(name)
+
+
 def stored_movement(t: ShopTables, as_of: date) -> DataFrame:
-    """The weekly movement as stored, or stored now if it is not yet."""
+    """The weekly movement as stored, stored anew if it is missing or the snapshot's files have changed."""
     name = movement_table(t, as_of)
-    return t.spark.table(name) if t.spark.catalog.tableExists(name) else \
-        subscriber_movement_weekly(t.spark, t, as_of)
+    if t.spark.catalog.tableExists(name):
+        notes = {row.key: row.value for row in t.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        if notes.get(BUILT_FROM) == fingerprint(t.spark, t.path("member_snapshot")):
+            return t.spark.table(name)
+    return store_movement(t, as_of, movement(t, as_of))
 
 
 def active_by_plan(movement_rows: DataFrame) -> DataFrame:

@@ -5,17 +5,18 @@ the calendar keys of order dates.
 Orders are counted under their order number: the number of the order they replace when
 there is one, else their own, so re-exports, repeats and replacements count once.
 
-Range joins become equi-joins: "the order's local date lies in the 30-day window
-[Monday - 30, Monday - 1] of a week" is answered by expanding each order to the (at most
-five) Mondays whose window holds it and joining on (customer, Monday) or grouping by
-Monday.  There is no nested-loop join and no join on a range condition.
+The 30-day windows [Monday - 30, Monday - 1] of neighbouring weeks overlap, and an order's
+local date lies in up to five of them.  Reports per plan or for the whole shop keep these weeks as
+bits of one number and count distinct orders and buyers from them (``operators.windows``);
+the report per member joins on (customer, Monday).  There is no nested-loop join and no join
+on a range condition.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions.dates import (
@@ -25,6 +26,7 @@ from memberlens.functions.dates import (
 from memberlens.functions.labels import (
     CANCELED, DEACTIVE, EXPRESS_PLAN, is_completed, order_number,
 )
+from memberlens.operators.windows import days_before_bits, distinct_window_counts
 from memberlens.plans.common import days, setup
 from memberlens.plans.members import active_by_plan, member_week_rows, stored_movement, week_slice
 from memberlens.sources.tables import ShopTables, as_tables
@@ -49,20 +51,27 @@ def completed_orders(t: ShopTables, first_day: date, last_day: date,
         local_date(F.col("created_at")).alias("order_date"))
 
 
+def complete_weeks(as_of: date) -> list[date]:
+    """Mondays of the seven complete ISO weeks before as_of's week."""
+    return [py_monday_start(as_of) - days(7 * k) for k in range(7, 0, -1)]
+
+
+def week_of(window: Column, mondays: list[date]) -> Column:
+    """The Monday of a window number."""
+    return F.date_add(F.lit(mondays[0]), 7 * window)
+
+
 def shop_orders_by_week(t: ShopTables, as_of: date) -> DataFrame:
     """Per ISO week of the seven complete weeks before as_of's week: completed orders and
     buyers in the 30 days before the week (orders exported from week -14 on)."""
-    monday = py_monday_start(as_of)
-    first_week, last_week = monday - days(49), monday - days(7)
-    orders = completed_orders(t, first_week - days(WINDOW_DAYS), last_week - days(1),
-                              from_shard=py_yymmdd(monday - days(SHARD_LOOKBACK_DAYS)))
-    weeks = (orders.select("order_no", "customer_id",
-                           F.explode(window_mondays(F.col("order_date"), WINDOW_DAYS))
-                           .alias("week_monday"))
-             .where(F.col("week_monday").between(F.lit(first_week), F.lit(last_week))))
-    return (weeks.groupBy(iso_key(F.col("week_monday")).alias("iosyearweek"))
-            .agg(F.countDistinct("order_no").alias("total_order_shop"),
-                 F.countDistinct("customer_id").alias("total_customer_shop")))
+    mondays = complete_weeks(as_of)
+    orders = completed_orders(t, mondays[0] - days(WINDOW_DAYS), mondays[-1] - days(1),
+                              from_shard=py_yymmdd(py_monday_start(as_of) - days(SHARD_LOOKBACK_DAYS)))
+    bits = days_before_bits(F.col("order_date"), mondays, WINDOW_DAYS)
+    counts = distinct_window_counts(orders, [], {"total_order_shop": (F.col("order_no"), bits),
+                                                 "total_customer_shop": (F.col("customer_id"), bits)}, len(mondays))
+    return counts.select(iso_key(week_of(F.col("window"), mondays)).alias("iosyearweek"),
+                         "total_order_shop", "total_customer_shop")
 
 
 def rolling_30d_shop_orders(spark: SparkSession, source, as_of: date | None = None) -> DataFrame:
@@ -116,29 +125,34 @@ def weekly_orders_per_subscriber(t: ShopTables, as_of: date, express_only: bool,
     weekly movement table, which may be passed in as stored).
 
     Each member-week carries its greatest plan code and first-month flag over the week's
-    days, so the member table is one row per member and week before it meets the orders
-    (the same result as joining every member-day row and regrouping per order).
+    days.  A member's weeks of one plan are bits of one number, and so are the weeks an order
+    counts in, so neither members nor orders are copied week by week.
     """
-    rows = member_week_rows(t, as_of)
-    week_sub = (rows.groupBy("customer_id", "cus_backend_id", "Y_W", "window_start")
-                .agg(F.max("product_type").alias("product_type"),
-                     F.max("first_month").alias("first_month"))
-                .withColumn("week_monday", F.date_add(F.col("window_start"), WINDOW_DAYS)))
-    sales = (_matched_orders(t, as_of, express_only)
-             .select(F.col("customer_id").alias("buyer"), "order_no", "is_active",
-                     F.explode(window_mondays(F.col("order_date"), WINDOW_DAYS))
-                     .alias("o_monday")))
-    joined = week_sub.join(sales, (F.col("customer_id") == F.col("buyer"))
-                           & (F.col("week_monday") == F.col("o_monday")), "left")
-    active = F.col("is_active") == 1
-    first = active & (F.col("first_month") == 1)
-    per_plan = joined.groupBy("Y_W", "product_type").agg(
-        F.countDistinct(F.when(active, F.col("order_no"))).alias("total_order_from_subs"),
-        F.countDistinct("buyer").alias("total_purchase_customer"),
-        F.countDistinct(F.when(first, F.col("order_no"))).alias("total_order_from_subs_firstmonth"),
-        F.countDistinct(F.when(first, F.col("buyer"))).alias("total_purchase_customer_firstmonth"),
-        F.countDistinct(F.when(first, F.col("cus_backend_id"))).alias("total_active_subs_month"),
-    )
+    mondays = complete_weeks(as_of)
+    week = F.datediff(F.date_add("window_start", WINDOW_DAYS), F.lit(mondays[0])) / 7
+    weeks = (member_week_rows(t, as_of).groupBy("customer_id", "cus_backend_id", week.cast("int").alias("week"))
+             .agg(F.max("product_type").alias("product_type"), F.max("first_month").alias("first_month"))
+             .groupBy("customer_id", "cus_backend_id", "product_type", "first_month")
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("week"))).alias("weeks")))
+    sales = _matched_orders(t, as_of, express_only).select(
+        F.col("customer_id").alias("buyer"), "order_no", "is_active",
+        days_before_bits(F.col("order_date"), mondays, WINDOW_DAYS).alias("counts_in"))
+    joined = weeks.join(sales, F.col("customer_id") == F.col("buyer"))
+    both = F.col("weeks").bitwiseAND(F.col("counts_in"))
+    active = F.when(F.col("is_active") == 1, both).otherwise(0)
+    first = F.when(F.col("first_month") == 1, active).otherwise(0)
+    sold = distinct_window_counts(joined, ["product_type"], {
+        "total_order_from_subs": (F.col("order_no"), active),
+        "total_purchase_customer": (F.col("buyer"), both),
+        "total_order_from_subs_firstmonth": (F.col("order_no"), first),
+        "total_purchase_customer_firstmonth": (F.col("buyer"), first),
+        "total_active_subs_month": (F.col("cus_backend_id"), first),
+    }, len(mondays))
+    listed = weeks.groupBy("product_type").agg(F.bit_or("weeks").alias("weeks"))
+    every_week = (listed.select("product_type", "weeks", F.explode(F.sequence(F.lit(0), F.lit(len(mondays) - 1))).alias("window"))
+                  .where(F.getbit("weeks", F.col("window")) == 1).drop("weeks"))
+    per_plan = (every_week.join(sold, ["product_type", "window"], "left").na.fill(0, sold.columns[2:])
+                .withColumn("Y_W", iso_key(week_of(F.col("window"), mondays))))
     shop = shop_orders_by_week(t, as_of).select(
         F.col("iosyearweek").alias("shop_week"),
         "total_order_shop", "total_customer_shop")

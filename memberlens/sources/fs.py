@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -28,3 +29,13 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes with the names, sizes and times of the files under ``path``.
+
+    Spark lists the files; nothing in them is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    n, digest = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    return f"{n}:{digest or 0}"

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from memberlens.sources.fs import child_dirs
 from memberlens.sources.schemas import SCHEMAS
 
 
@@ -49,41 +50,57 @@ def check_schema(found: StructType, expected: StructType, name: str) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-def _stored_columns(spark: SparkSession, path: str, name: str) -> StructType:
-    """The columns of table ``name`` that its files hold, without those of folder names.
+def _folder_columns(spark: SparkSession, path: str) -> set[str]:
+    """Columns that lie in folder names below ``path``, such as ``shard=190612``."""
+    names = set()
+    while found := [name for name in child_dirs(spark, path) if "=" in name]:
+        names.add(found[0].partition("=")[0])
+        path = f"{path}/{found[0]}"
+    return names
 
-    Folder names such as ``shard=190612`` hold text, whatever type Spark would infer.
-    """
-    expected = SCHEMAS[name]
-    stored = spark.read.option("recursiveFileLookup", "true").parquet(path).columns
-    if set(expected.names) <= set(stored):
-        return expected
-    in_names = set(spark.read.parquet(path).columns) - set(stored)
-    return StructType([field for field in expected.fields if field.name not in in_names])
+
+def _columns_in_files(spark: SparkSession, path: str, name: str) -> StructType:
+    """The columns of table ``name`` that its files must hold: all but those of folder names."""
+    in_names = _folder_columns(spark, path)
+    return StructType([field for field in SCHEMAS[name].fields if field.name not in in_names])
 
 
 def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
-    """Read one table with its expected schema, checking the stored schema first."""
+    """Read one table with its expected schema, checking the stored schema first.
+
+    Columns of folder names hold text, whatever type Spark would infer.
+    """
     if check:
         stored = spark.read.option("recursiveFileLookup", "true").parquet(path).schema
-        check_schema(stored, _stored_columns(spark, path, name), name)
+        if not set(SCHEMAS[name].names) <= set(stored.names):
+            check_schema(stored, _columns_in_files(spark, path, name), name)
+        else:
+            check_schema(stored, SCHEMAS[name], name)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+#: Files whose schema was found right, with their sizes and times.
+_right_files: set[tuple] = set()
+
+
 def check_every_file(rows: DataFrame, path: str, name: str) -> None:
     """Raise ``SchemaMismatch`` when any file that ``rows`` of table ``name`` come from differs.
 
-    Only the footers of files with such rows are read, a few at a time.
+    Only the footers of files with such rows are read, a few at a time, and each file once.
     """
     spark = rows.sparkSession
-    expected = _stored_columns(spark, path, name)
-    files = [unquote(row[0]) for row in rows.select("_metadata.file_path").distinct().collect()]
+    found = rows.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()
+    new = [(name, *file) for file in found if (name, *file) not in _right_files]
+    if not new:
+        return
+    expected = _columns_in_files(spark, path, name)
 
-    def check(file: str) -> None:
-        check_schema(spark.read.parquet(file).schema, expected, f"{name}, file {file}")
+    def check(file: tuple) -> None:
+        check_schema(spark.read.parquet(unquote(file[1])).schema, expected, f"{name}, file {unquote(file[1])}")
+        _right_files.add(file)
 
     with ThreadPoolExecutor(8) as pool:
-        list(pool.map(check, files))
+        list(pool.map(check, new))
 
 
 class ShopTables:

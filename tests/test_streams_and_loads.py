@@ -119,14 +119,49 @@ def test_weekly_orders_read_the_stored_movement(spark, small_dir, scratch_dir):
     day = t.latest_snapshot_day()
     members.subscriber_movement_weekly(spark, t)
     report = sorted(orders.weekly_orders_per_subscriber_all(spark, t).collect(), key=str)
-    (members.movement(t, day).withColumn("qty", F.col("qty") + 1000).write.mode("overwrite")
-     .option("path", os.path.join(scratch_dir, "changed")).saveAsTable(members.movement_table(t, day)))
+    members.store_movement(t, day, members.movement(t, day).withColumn("qty", F.col("qty") + 1000))
     changed = sorted(orders.weekly_orders_per_subscriber_all(spark, t).collect(), key=str)
     assert sum(r.total_active_subs or 0 for r in changed) > sum(r.total_active_subs or 0 for r in report)
     members.subscriber_movement_weekly(spark, t)
     assert sorted(orders.weekly_orders_per_subscriber_all(spark, t).collect(), key=str) == report
 
 
+def test_weekly_orders_follow_a_changed_snapshot(spark, small_dir, scratch_dir):
+    snapshot = spark.read.parquet(os.path.join(small_dir, "member_snapshot.parquet"))
+    path = os.path.join(scratch_dir, "member_snapshot.parquet")
+    snapshot.coalesce(1).write.parquet(path)
+
+    def active() -> int:
+        t = ShopTables(spark, small_dir, paths={"member_snapshot": path})
+        return sum(r.total_active_subs or 0 for r in orders.weekly_orders_per_subscriber_all(spark, t).collect())
+
+    before = active()
+    # As many members again, made up for the test.
+    (snapshot.withColumn("customer_id", F.col("customer_id") + 10**9)
+     .withColumn("cus_backend_id", F.col("cus_backend_id") + 10**9).write.mode("append").parquet(path))
+    assert active() == 2 * before > 0
+
+
+def test_upsert_takes_an_export_written_anew(spark, small_dir, scratch_dir):
+    rows = spark.read.parquet(os.path.join(small_dir, "shop_order.parquet"))
+    source, folder = os.path.join(scratch_dir, "shop_order.parquet"), os.path.join(scratch_dir, "current")
+    rows.write.partitionBy("shard").parquet(source)
+    first = loads.order_upsert_latest(spark, ShopTables(spark, small_dir, paths={"shop_order": source}), folder)
+    day = first.groupBy("shard").count().orderBy(F.desc("count")).first().shard
+    kept = sorted(first.where(F.col("shard") != day).collect(), key=str)
+    # The same rows with another status that sorts before the old ones, made up for the test.
+    anew = spark.read.parquet(f"{source}/shard={day}").withColumn("status", F.lit("anew"))
+    anew = spark.createDataFrame(anew.collect(), anew.schema)  # read in full before its files go
+    anew.write.mode("overwrite").parquet(f"{source}/shard={day}")
+    t = ShopTables(spark, small_dir, paths={"shop_order": source})
+    second = loads.order_upsert_latest(spark, t, folder)
+    assert {r.status for r in second.where(F.col("shard") == day).collect()} == {"anew"}
+    assert sorted(second.where(F.col("shard") != day).collect(), key=str) == kept
+    version = CurrentOrders(spark, folder).version()
+    loads.order_upsert_latest(spark, t, folder)
+    assert CurrentOrders(spark, folder).version() == version
+
+
 def test_merge_rewrites_only_touched_blocks(spark, small_dir, scratch_dir):
     t = ShopTables(spark, small_dir)
     shards = sorted(r[0] for r in t.shop_order.select("shard").distinct().collect())
