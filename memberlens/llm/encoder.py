@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from operator import add
 
 import numpy as np
 
@@ -24,6 +25,8 @@ KEPT_WORDS = 1_000_000
 _PUNCTUATION = ".,!?;:*#$%&|"
 # A space that isn't followed by a visible character: such texts are cut by PIECE.
 _LOOSE_SPACE = re.compile(f" (?:[{_SPACE}]|$)")
+# The last line break before a visible character is a token or dropped, whatever stands before it.
+_LINE_START = re.compile(f"\n(?=[^{_SPACE}])")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -67,23 +70,27 @@ class TextEncoder:
         return [data[start:end] for start, end in zip([0, *ends], ends)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words that follow a space, stem and closing punctuation apart."""
-        cuts = []
+        """Encode words that follow a space or begin with a line break, stem and closing punctuation apart."""
+        stems, ends = [], []
         for word in words:
             stem = word.rstrip(_PUNCTUATION)
-            cuts.append((" " + stem, word[len(stem):]) if stem[-1:].isalnum() else (" " + word, ""))
+            if not stem[-1:].isalnum():
+                stem = word
+            stems.append(stem if stem[:1] == "\n" else " " + stem)
+            ends.append(word[len(stem):])
         if len(self.parts) + 2 * len(words) > KEPT_WORDS:
             self.parts.clear()
         parts = self.parts
-        new = list({part for cut in cuts for part in cut}.difference(parts))
+        new = list(set(stems).union(ends).difference(parts))
         if new:
             parts.update(zip(new, self._encode(new), strict=True))
-        self.words.update((word, parts[stem] + parts[end]) for word, (stem, end) in zip(words, cuts, strict=True))
+        look_up = parts.__getitem__
+        self.words.update(zip(words, map(add, map(look_up, stems), map(look_up, ends)), strict=True))
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
         loose = [text is None or _LOOSE_SPACE.search(text) is not None for text in texts]
-        split = [[] if odd else text.split(" ") for text, odd in zip(texts, loose, strict=True)]
+        split = [[] if odd else _LINE_START.sub(" \n", text).split(" ") for text, odd in zip(texts, loose, strict=True)]
         starts = [PIECE.findall(text or "") if odd else words[:1]
                   for text, words, odd in zip(texts, split, loose, strict=True)]
         split = [words[1:] for words in split]
