@@ -147,3 +147,32 @@ def membership_spells(spark: SparkSession, source) -> DataFrame:
     return merge_date_ranges(ranges, "customer_id", "s", "e").select(
         "customer_id", "spell_start", "spell_end", "subscriptions",
         F.col("days").cast("int").alias("days"))
+
+
+def membership_survival(spark: SparkSession, source, as_of: date | None = None) -> DataFrame:
+    """How long members stay: the share still there after each length of membership.
+
+    Memberships are the continuous spells begun on or before ``as_of``.  Those that still run are
+    counted for as long as they were seen (Kaplan-Meier estimate).  ``entry`` tells spells that
+    begin with a trial from paid ones.  Columns: entry, day, at_risk, ended, staying; one row for
+    each length at which a membership ended.
+    """
+    t, as_of = setup(spark, source, as_of)
+    trials = t.trial_registration.select("trial_sub_id").distinct()
+    start, end = local_date(F.col("start_date")), local_date(F.col("end_date"))
+    begun_by_trial = (t.member_subscription.where((F.col("status") == 1) & (start <= end))
+                      .join(trials, F.col("id") == F.col("trial_sub_id"), "left_semi")
+                      .select(F.col("customer_id").alias("trial_customer"), start.alias("trial_start")).distinct())
+    spells = membership_spells(spark, t).where(F.col("spell_start") <= F.lit(as_of))
+    ended = F.col("spell_end") < F.lit(as_of)
+    length = F.when(ended, F.col("days")).otherwise(F.datediff(F.lit(as_of), "spell_start") + 1)
+    by_length = (spells.join(begun_by_trial, F.col("customer_id").eqNullSafe(F.col("trial_customer"))
+                             & (F.col("spell_start") == F.col("trial_start")), "left")
+                 .groupBy(F.when(F.col("trial_start").isNotNull(), "trial").otherwise("paid").alias("entry"), length.alias("day"))
+                 .agg(F.count(F.lit(1)).alias("spells"), F.sum(ended.cast("long")).alias("ended")))
+    # One row for each length in days, so an entry's lengths fit one task.
+    longer = Window.partitionBy("entry").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    shorter = Window.partitionBy("entry").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (by_length.withColumn("at_risk", F.sum("spells").over(longer)).where("ended > 0")
+            .select("entry", "day", "at_risk", "ended",
+                    F.product(1 - F.col("ended") / F.col("at_risk")).over(shorter).alias("staying")))

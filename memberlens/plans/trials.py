@@ -25,6 +25,9 @@ from memberlens.plans.kpi import renewal_subscriptions, trial_subscriptions
 from memberlens.sources.tables import as_tables
 
 LOOKBACK_DAYS = 49
+#: Days within which a reminder can bring a purchase.
+YIELD_DAYS = 30
+DAY_MICROS = 24 * 3600 * 10**6
 
 
 def rolling_week_start(as_of: date) -> date:
@@ -194,3 +197,35 @@ def reminder_renewal_conversion(spark: SparkSession, source) -> DataFrame:
         "iosyearweek", "reminded", *[f"renewed_{n}d" for n in CONVERSION_WINDOWS],
         *[(F.col(f"renewed_{n}d") / F.col("reminded")).alias(f"share_{n}d")
           for n in CONVERSION_WINDOWS])
+
+
+def reminder_yield(spark: SparkSession, source) -> DataFrame:
+    """The share of first, second and further renewal reminders that bring a paid subscription.
+
+    Reminders are numbered from a member's latest purchase on.  One brings a purchase if
+    the member buys within ``YIELD_DAYS`` days and before being reminded again.  Reminders too recent to
+    tell are numbered but not counted.  Columns: reminder_no, reminders, purchases, rate.
+
+    Reminders and purchases of a customer are read as one sequence, a purchase before a reminder of
+    the same time, so that a reminder brings a purchase exactly if the next event is one in time.
+    """
+    t = as_tables(spark, source)
+    trial_ids = t.trial_registration.where(F.col("trial_sub_id").isNotNull()).select("trial_sub_id").distinct()
+    last_seen = F.unix_micros(F.max("created_at"))
+    settled = t.member_subscription.agg((last_seen - YIELD_DAYS * DAY_MICROS).alias("v")).first().v
+    purchases = (t.member_subscription.where(F.col("status") == 1)
+                 .join(trial_ids, F.col("id") == F.col("trial_sub_id"), "left_anti")
+                 .select("customer_id", F.unix_micros("created_at").alias("at"), F.lit(0).alias("reminder"), "id"))
+    reminders = (t.reminder_log.where(F.col("reminded_at").isNotNull()).dropDuplicates(["id"])
+                 .select("customer_id", F.unix_micros("reminded_at").alias("at"), F.lit(1).alias("reminder"), "id"))
+    in_order = Window.partitionBy("customer_id").orderBy("at", "reminder", "id")
+    events = (purchases.unionByName(reminders)
+              .withColumn("bought", F.sum(1 - F.col("reminder")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("next", F.lead(F.struct("at", "reminder")).over(in_order)))
+    since = Window.partitionBy("customer_id", "bought").orderBy("at", "reminder", "id").rowsBetween(Window.unboundedPreceding, 0)
+    brings = (F.col("next.reminder") == 0) & (F.col("next.at") - F.col("at") <= YIELD_DAYS * DAY_MICROS)
+    return (events.withColumn("reminder_no", F.sum("reminder").over(since))
+            .where((F.col("reminder") == 1) & (F.col("at") <= F.lit(settled)))
+            .groupBy("reminder_no")
+            .agg(F.count(F.lit(1)).alias("reminders"), F.count(F.when(brings, 1)).alias("purchases"))
+            .withColumn("rate", F.col("purchases") / F.col("reminders")))

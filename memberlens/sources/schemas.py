@@ -68,6 +68,9 @@ SCHEMAS: dict[str, StructType] = {
     "renewal_reminder": _schema(
         ("customer_id", LongType()), ("popup_last_reminded_at", TimestampType()),
     ),
+    "reminder_log": _schema(
+        ("id", LongType()), ("customer_id", LongType()), ("reminded_at", TimestampType()),
+    ),
     "web_session": _schema(
         ("shard", StringType()), ("fullVisitorId", StringType()), ("visitId", LongType()),
         ("visitStartTime", TimestampType()), ("hits", ArrayType(HIT, True)),

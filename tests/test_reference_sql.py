@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from memberlens.plans import cohorts, delivery, kpi, lifecycle, loads, members, orders, products, quality
+from memberlens.plans import cohorts, delivery, forecast, kpi, lifecycle, loads, members, orders, products, quality
 from memberlens.plans import traffic, trials
 from memberlens.plans.common import reference_sql
 from memberlens.streaming import jobs as streams
@@ -74,6 +74,9 @@ REPORTS = {
     "member_profile": lifecycle.member_profile,
     "landing_purchase_funnel": traffic.landing_purchase_funnel,
     "overdue_orders": delivery.overdue_orders,
+    "membership_survival": cohorts.membership_survival,
+    "reminder_yield": trials.reminder_yield,
+    "order_count_nowcast": forecast.order_count_nowcast,
 }
 
 STREAMS = {
