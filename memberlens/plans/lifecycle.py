@@ -1,6 +1,6 @@
 """Reports that follow members over time: the daily list checked against the subscriptions,
-what members take after a package ends, whether joining makes them order more, and a
-profile of every customer.
+what members take after a package ends, whether joining makes them order more, a profile of
+every customer, and the history of the list in a few rows per member.
 
 Plan notes:
 
@@ -15,6 +15,7 @@ Plan notes:
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from memberlens.functions.dates import iso_key, local_date, local_date_between
 from memberlens.functions.labels import DEACTIVE, is_completed, order_number, package_label
-from memberlens.operators.intervals import one_sided_ranges
+from memberlens.operators.intervals import merge_date_ranges, one_sided_ranges
 from memberlens.plans.common import setup
+from memberlens.session import work_dir
 from memberlens.sources.tables import ShopTables, as_tables
 
 UPLIFT_DAYS = 30
@@ -81,6 +83,33 @@ def package_transitions(spark: SparkSession, source) -> DataFrame:
     return counts.withColumn("share", F.col("periods") / of_package)
 
 
+def snapshot_periods(rows: DataFrame) -> DataFrame:
+    """Runs of consecutive dates on which the same values were listed, with ``valid_from`` and ``valid_to``.
+
+    Every column but ``date`` and the week key belongs to the values; nulls equal nulls.
+    """
+    values = [name for name in rows.columns if name not in ("date", "iosyearweek")]
+    listed = rows.select(F.struct(*values).alias("values"), F.col("date").alias("first"), F.col("date").alias("last"))
+    return merge_date_ranges(listed, "values", "first", "last").select(
+        "values.*", F.col("spell_start").alias("valid_from"), F.col("spell_end").alias("valid_to"))
+
+
+def members_on(history: DataFrame, day: date) -> DataFrame:
+    """The distinct rows of the daily list of ``day``, without date and week key, from the stored history."""
+    return history.where((F.col("valid_from") <= F.lit(day)) & (F.col("valid_to") >= F.lit(day))).drop("valid_from", "valid_to")
+
+
+def member_history(spark: SparkSession, source, history_dir: str | None = None) -> DataFrame:
+    """The daily membership lists shrunk to periods, written as a table and read back.
+
+    ``members_on`` restores the list of any day.  The table goes to a new folder ``run=<id>`` in
+    ``history_dir`` (default: under the checkpoint root).
+    """
+    path = f"{history_dir.rstrip('/')}/run={uuid.uuid4().hex}" if history_dir else work_dir(spark, "member_history")
+    snapshot_periods(as_tables(spark, source).member_snapshot).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def first_memberships(t: ShopTables) -> DataFrame:
     """Each customer's first active subscription: ``member``, the local day ``joined``, and
     ``entry``, which tells a trial from a paid one."""

@@ -92,6 +92,18 @@ def test_next_package_by_start_and_id(spark, scratch_dir):
                      ("1.Gói 1 Năm", "3.Gói 1 Tháng"): (1, 1.0), ("3.Gói 1 Tháng", "unknown"): (1, 1.0)}
 
 
+def test_history_restores_the_list_of_any_day(spark, small_dir, scratch_dir):
+    history = lifecycle.member_history(spark, small_dir, scratch_dir)
+    snapshot = spark.read.parquet(f"{small_dir}/member_snapshot.parquet")
+    days = [row.date for row in snapshot.select("date").distinct().orderBy("date").collect()]
+    assert history.count() < snapshot.distinct().count() / 3
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        listed = snapshot.where(snapshot.date == day).drop("date", "iosyearweek").distinct()
+        found = lifecycle.members_on(history, day)
+        assert found.columns == listed.columns
+        assert sorted(found.collect(), key=str) == sorted(listed.collect(), key=str) != []
+
+
 def test_purchase_counts_after_the_landing_hit_only(spark, scratch_dir):
     def hit(path: str | None, sale: str | None = None) -> tuple:
         return ((path,), (sale,), "PAGE")

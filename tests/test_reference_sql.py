@@ -72,6 +72,7 @@ REPORTS = {
     "package_transitions": lifecycle.package_transitions,
     "membership_order_uplift": lifecycle.membership_order_uplift,
     "member_profile": lifecycle.member_profile,
+    "member_history": lifecycle.member_history,
     "landing_purchase_funnel": traffic.landing_purchase_funnel,
     "overdue_orders": delivery.overdue_orders,
     "membership_survival": cohorts.membership_survival,
