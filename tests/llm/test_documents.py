@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -177,6 +178,38 @@ def test_personal_data_by_rule():
     assert privacy.spans_by_rule("a" * 200_000 + "1" * 200_000) == ([], [])
 
 
+def plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """Spans of the plain patterns, each kind searched from left to right."""
+    def digits(part: str) -> str:
+        return re.sub("[^0-9]", "", part)
+
+    def luhn(number: str) -> bool:
+        return sum(int(d) if k % 2 == 0 else sum(map(int, str(2 * int(d)))) for k, d in enumerate(reversed(number))) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda part: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda part: all(int(x) <= 255 for x in part.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda part: 12 <= len(digits(part)) <= 19 and luhn(digits(part))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda part: 9 <= len(digits(part)) <= 15),
+    }
+    found = [(m.start(), list(rules).index(kind), kind, m.end()) for kind, (pattern, right) in rules.items()
+             for m in re.finditer(pattern, text) if right(m[0])]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def test_base_spans_equal_the_plain_patterns(spark):
+    dice = random.Random(8)
+    # Made-up addresses and numbers, cut up and joined at random.
+    parts = ["ab", "x.y", "@", "mail.example.org", ".", "10", "255", "256", "0", "4111 1111 1111 1111", "4111-1111", " ", "-", "+1", "(555)", "é", "\n", "00"]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(1, 25))) for _ in range(1500)] + ODD_TEXTS
+    for row in privacy.find_personal_data(table(spark, texts)).collect():
+        spans = plain_spans(texts[row.doc_id] or "")
+        written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest(), texts[row.doc_id]
+        counts = Counter(kind for kind, *_ in spans)
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(counts[kind] for kind in ("email", "ip", "card", "phone"))
+
+
 def test_personal_data_is_masked(spark):
     # Made-up credentials and addresses.
     texts = [f'{prose(k, 20)} token = "{k:02}{"a1b2c3d4" * 4}ef" mail me{k}@example.org now' for k in range(30)] + ODD_TEXTS
