@@ -8,7 +8,8 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from memberlens.plans import loads, members, orders, runs, trials
+from memberlens.plans import kpi, loads, members, orders, quality, runs, trials
+from memberlens.plans.common import days
 from memberlens.plans.loads import CurrentOrders
 from memberlens.sources.tables import SchemaMismatch, ShopTables
 from memberlens.streaming import jobs
@@ -162,6 +163,51 @@ def test_upsert_takes_an_export_written_anew(spark, small_dir, scratch_dir):
     assert CurrentOrders(spark, folder).version() == version
 
 
+def test_streamed_upsert_goes_on_after_a_stop(spark, small_dir, scratch_dir, monkeypatch):
+    path, state = os.path.join(scratch_dir, "shop_order.parquet"), os.path.join(scratch_dir, "state")
+    spark.read.parquet(os.path.join(small_dir, "shop_order.parquet")).repartition(4, "entity_id").write.parquet(path)
+    t = ShopTables(spark, small_dir, paths={"shop_order": path})
+    merge, merged = CurrentOrders.merge, []
+
+    def stops_once(self, rows, shards=None):
+        if len(merged) == 2:
+            merged.append(None)
+            raise RuntimeError("stopped for the test")
+        merged.append(merge(self, rows, shards))
+
+    monkeypatch.setattr(CurrentOrders, "merge", stops_once)
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.stream_order_upsert(spark, t, state, max_files_per_trigger=1)
+    found = jobs.stream_order_upsert(spark, t, state, max_files_per_trigger=1)
+    assert merged.count(None) == 1 and len(merged) == 5  # no file was merged twice
+    expected = loads.order_upsert_latest(spark, small_dir).select(found.columns)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_backfill_builds_days_without_a_text_again(spark, small_dir, scratch_dir):
+    t = ShopTables(spark, small_dir)
+    last = t.latest_snapshot_day()
+    first = runs.daily_kpi_backfill(spark, t, last, last, scratch_dir).collect()
+    # What a run leaves behind that stopped between the sheet and its text.
+    stopped = os.path.join(scratch_dir, "run=stopped", "sheet")
+    kpi.daily_sheet_range(t, last - days(1), last - days(1)).write.parquet(stopped)
+    both = sorted(runs.daily_kpi_backfill(spark, t, last - days(1), last, scratch_dir).collect())
+    assert [row.report_date for row in both] == [last - days(1), last] and both[1:] == first
+    assert both[0].metrics == spark.read.parquet(stopped).count()
+
+
+def test_rows_without_keys_are_set_aside(spark, small_dir, scratch_dir):
+    orders = spark.read.parquet(os.path.join(small_dir, "shop_order.parquet"))
+    path = os.path.join(scratch_dir, "shop_order.parquet")
+    bad = orders.limit(5).withColumn("entity_id", F.lit(None).cast("long"))  # made up for the test
+    orders.unionByName(bad).write.parquet(path)
+    for _ in range(2):
+        quality.order_shard_quality(spark, ShopTables(spark, small_dir, paths={"shop_order": path}), scratch_dir)
+    aside = os.path.join(scratch_dir, "shop_order")
+    assert [spark.read.parquet(os.path.join(aside, run)).exceptAll(bad).count() for run in os.listdir(aside)] == [0, 0]
+    assert spark.read.parquet(aside).count() == 10
+
+
 def test_merge_rewrites_only_touched_blocks(spark, small_dir, scratch_dir):
     t = ShopTables(spark, small_dir)
     shards = sorted(r[0] for r in t.shop_order.select("shard").distinct().collect())
