@@ -115,14 +115,15 @@ def member_orders_30d(spark: SparkSession, source, as_of: date | None = None) ->
 
 
 def weekly_orders_per_subscriber(t: ShopTables, as_of: date, express_only: bool,
-                                 movement_rows: DataFrame | None = None) -> DataFrame:
+                                 movement_rows: DataFrame | None = None,
+                                 shop_rows: DataFrame | None = None) -> DataFrame:
     """The weekly orders-per-member report.
 
     Per ISO week (Y_W) of the seven complete weeks and plan code: orders of members in
     the 30 days before the week and the members who placed them (all, and members in the
     first month of their first period), members in their first month, shop-wide orders
     and buyers of the same windows, and active members of the week and plan (from the
-    weekly movement table, which may be passed in as stored).
+    weekly movement table).  The weekly movement and the shop-wide rows may be passed in as stored.
 
     Each member-week carries its greatest plan code and first-month flag over the week's
     days.  A member's weeks of one plan are bits of one number, and so are the weeks an order
@@ -153,7 +154,7 @@ def weekly_orders_per_subscriber(t: ShopTables, as_of: date, express_only: bool,
                   .where(F.getbit("weeks", F.col("window")) == 1).drop("weeks"))
     per_plan = (every_week.join(sold, ["product_type", "window"], "left").na.fill(0, sold.columns[2:])
                 .withColumn("Y_W", iso_key(week_of(F.col("window"), mondays))))
-    shop = shop_orders_by_week(t, as_of).select(
+    shop = (shop_orders_by_week(t, as_of) if shop_rows is None else shop_rows).select(
         F.col("iosyearweek").alias("shop_week"),
         "total_order_shop", "total_customer_shop")
     if movement_rows is None:

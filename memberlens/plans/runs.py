@@ -1,8 +1,8 @@
 """Entry points that run many reports and store them.
 
 * ``weekly_reports_run`` builds every weekly report for one reporting day and writes
-  each to its own folder.  The weekly movement table is written first and the weekly
-  orders reports read it back, so they share one stored result.
+  each to its own folder.  The weekly movement table and the shop-wide orders are written before
+  the weekly orders reports, which read them back, so they share one stored result.
 * ``daily_kpi_backfill`` builds the daily sheet and its text for each day of a range.
 
 Both resume after a stop: a report (or day) already committed (Spark's ``_SUCCESS``
@@ -27,11 +27,17 @@ from memberlens.sources.fs import child_dirs, exists
 from memberlens.sources.tables import ShopTables
 
 MOVEMENT = "subscriber_movement_weekly"
+SHOP_ORDERS = "rolling_30d_shop_orders"
 
 
 def _weekly_reports(t: ShopTables, as_of: date,
-                    stored_movement: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+                    written: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """The reports in the order they are written; ``written`` reads one written before."""
     spark = t.spark
+
+    def per_subscriber(express_only: bool) -> DataFrame:
+        return orders.weekly_orders_per_subscriber(t, as_of, express_only, written(MOVEMENT), written(SHOP_ORDERS))
+
     return {
         "trial_joins_by_platform": lambda: trials.trial_joins_by_platform(spark, t, as_of),
         "trial_signups_card_vs_other": lambda: trials.trial_signups_card_vs_other(spark, t, as_of),
@@ -39,13 +45,11 @@ def _weekly_reports(t: ShopTables, as_of: date,
         "new_subscriptions_by_platform":
             lambda: members.new_subscriptions_by_platform(spark, t, as_of),
         "new_subscriptions_by_type": lambda: members.new_subscriptions_by_type(spark, t, as_of),
-        "weekly_active_by_plan": lambda: members.active_by_plan(stored_movement()),
-        "rolling_30d_shop_orders": lambda: orders.rolling_30d_shop_orders(spark, t, as_of),
+        "weekly_active_by_plan": lambda: members.active_by_plan(written(MOVEMENT)),
+        SHOP_ORDERS: lambda: orders.rolling_30d_shop_orders(spark, t, as_of),
         "member_orders_30d": lambda: orders.member_orders_30d(spark, t, as_of),
-        "weekly_orders_per_subscriber_express":
-            lambda: orders.weekly_orders_per_subscriber(t, as_of, True, stored_movement()),
-        "weekly_orders_per_subscriber_all":
-            lambda: orders.weekly_orders_per_subscriber(t, as_of, False, stored_movement()),
+        "weekly_orders_per_subscriber_express": lambda: per_subscriber(True),
+        "weekly_orders_per_subscriber_all": lambda: per_subscriber(False),
         "landing_page_traffic": lambda: traffic.landing_page_traffic(spark, t, as_of),
         "ontime_delivery_share": lambda: delivery.ontime_delivery_share(spark, t, as_of),
         "eligible_products_by_warehouse": lambda: products.eligible_products_by_warehouse(spark, t),
@@ -77,13 +81,8 @@ def weekly_reports_run(spark: SparkSession, source, as_of: date | None = None,
         build().write.mode("errorifexists").parquet(path)
         return path
 
-    movement_path = stored(MOVEMENT, lambda: members.movement(t, as_of))
-
-    def stored_movement() -> DataFrame:
-        return spark.read.parquet(movement_path)
-
-    written = {MOVEMENT: movement_path}
-    for name, build in _weekly_reports(t, as_of, stored_movement).items():
+    written = {MOVEMENT: stored(MOVEMENT, lambda: members.movement(t, as_of))}
+    for name, build in _weekly_reports(t, as_of, lambda name: spark.read.parquet(written[name])).items():
         written[name] = stored(name, build)
     summaries = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                  .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
