@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from memberlens.llm import exact_duplicates, importance_sampling, token_alignment
 from memberlens.plans.common import reference_sql
-from tests.llm.rows import ODD_TEXTS, folder, prose, table
+from tests.llm.rows import ODD_TEXTS, prose, table
 
 #: Names that the operators use for columns of their own.
 CLASHING = ["sha", "body", "size", "head", "part", "row", "rank", "score", "pair", "n", "kept", "kept_id", "buckets"]
