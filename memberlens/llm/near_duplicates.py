@@ -4,9 +4,11 @@ In each of several independent trees a document follows a few paths; every step
 on the document's minwise token under one more hash function, so two documents share a
 step with a chance equal to their similarity.  Nodes that few documents reach are
 compared exhaustively on full sets, larger ones in blocks that share one document and
-then branch further; what is still large at the last step is compared block by block with
-all of it.  Documents already known to hang together need no more comparing,
-so a large group of near copies is worked off once.  Exact copies count as one document.
+then branch further.  Documents of nodes still large at the last step are joined on their
+rarest shingles, of which similar sets always share one; so many documents built on one
+template don't meet unless they are alike otherwise.  Documents already known to hang
+together need no more comparing, so a large group of near copies is worked off once.
+Exact copies count as one document.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +31,10 @@ SHINGLE, SIMILAR = 5, 75
 #: 0.25 ** BRANCHES, so in all trees with one of 4 in a million; 6 where all nodes down to
 #: the last level are large.
 TREES, BRANCHES, LEVELS = 3, 3, 3
-#: A node with more documents is compared in blocks of this size and branches further; at
-#: the last level, in all pairs of blocks of half the size.
+#: A node with more documents is compared in blocks of this size and branches further.
 NODE_DOCUMENTS = 1000
+#: Bits of a shingle that name its bucket in the table of how common shingles are.
+BUCKET_BITS = 18
 
 _TOKENS = TREES * BRANCHES * LEVELS
 _ODD = mix(np.arange(1, _TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -128,18 +132,10 @@ def _open_nodes(rows: DataFrame) -> DataFrame:
 
 
 def _compare(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) within nodes; the blocks of a large node share its first document.
-
-    Large nodes that branch no further are compared in full, each two blocks together.
-    """
+    """Links (a, b) within nodes; the blocks of a large node share its first document."""
     blocks = F.ceil(F.col("size") / NODE_DOCUMENTS).cast("long")
     block = F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id"), blocks)))
-    halves = F.ceil(2 * F.col("size") / NODE_DOCUMENTS).cast("long")
-    own = F.pmod(F.xxhash64("id"), halves)
-    others = F.filter(F.sequence(F.lit(0).cast("long"), halves - 1), lambda other: other != own)
-    pairs = F.transform(others, lambda other: F.least(own, other) * halves + F.greatest(own, other))
-    block = F.when((F.col("level") == LEVELS) & (F.col("size") > NODE_DOCUMENTS), pairs).otherwise(block)
 
     def links(columns: list[list]) -> Iterator[tuple]:
         ids, sets = columns[0], [shingle_set(text) for text in columns[1]]
@@ -149,6 +145,99 @@ def _compare(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return map_groups(placed.select("node", "block", "id", "text"), 2, links, "a long, b long")
 
 
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _bucket_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of ``texts`` fall in each bucket, a table of fixed size."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(total, _bucket(shingle_set(text.as_py())), 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["bucket", "n"])
+
+    found = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """id, size of the set, key and place (from 0) of the rarest shingles of ``texts`` (id, text).
+
+    All sets are put in the same order, shingles of rare buckets first.  Of two similar
+    sets the larger has at most a quarter of its shingles to itself, so the first one that
+    they share is among the first quarter of each, or the one after.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_bucket_counts(texts))
+
+    def rows(columns: list[list]) -> Iterator[tuple]:
+        for name, text in zip(*columns, strict=True):
+            shingles = shingle_set(text)
+            size = len(shingles)
+            order = np.lexsort((shingles, counts.value[_bucket(shingles)]))[:size * (100 - SIMILAR) // 100 + 1]
+            for place, key in enumerate(shingles[order].astype(np.int64).tolist()):
+                yield name, size, key, place
+
+    return map_batches(texts.select("id", "text"), rows, "id long, size long, key long, place long")
+
+
+def _with_label(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``rows`` with the smallest id known to hang together with theirs as ``label``."""
+    if groups is None:
+        return rows.withColumn("label", F.col("id"))
+    return rows.join(groups, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full sets are similar."""
+    def rows(columns: list[list]) -> Iterator[tuple]:
+        for a, b, x, y in zip(*columns, strict=True):
+            x, y = shingle_set(x), shingle_set(y)
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            if 100 * shared >= SIMILAR * (len(x) + len(y) - shared):
+                yield a, b
+
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("y")), "b"))
+    return map_batches(both.select("a", "b", "x", "y"), rows, "a long, b long")
+
+
+def link_by_rare_shingles(texts: DataFrame, groups: DataFrame | None, folder: str) -> DataFrame:
+    """Links (a, b) that connect all similar ``texts`` (id, text) not yet in one of ``groups``.
+
+    Of the documents with a rare shingle, most often many hang together already.  First all
+    others are held against one of those; then what is still apart is compared pair by pair.
+    """
+    spark = texts.sparkSession
+    rare_shingles(texts).write.parquet(f"{folder}/rare")
+    rare, links = spark.read.parquet(f"{folder}/rare"), None
+    for name in ("one", "all"):
+        rows = _with_label(rare, groups)
+        keys = (rows.groupBy("key", "label").agg(F.count("*").alias("n"), F.min("id").alias("lead"))
+                .groupBy("key").agg(F.max(F.struct("n", "label", "lead")).alias("top"), F.count("*").alias("labels"))
+                .where("labels > 1").select("key", "top.label", "top.lead").withColumnRenamed("label", "top"))
+        rows = rows.join(keys, "key")
+        others = rows.where("id = lead") if name == "one" else rows
+        others = others.select("key", *(F.col(column).alias(f"{column}_b") for column in ("id", "size", "place", "label")))
+        # What two sets can share from their first common shingle on must be enough.
+        rest = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+        (rows.where("label <> top").join(others, "key")
+         .where((F.col("label") != F.col("label_b")) & ((100 + SIMILAR) * rest >= SIMILAR * (F.col("size") + F.col("size_b"))))
+         .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+         .write.parquet(f"{folder}/{name}/pairs"))
+        _similar(spark.read.parquet(f"{folder}/{name}/pairs"), texts).write.parquet(f"{folder}/{name}/links")
+        found = spark.read.parquet(f"{folder}/{name}/links")
+        links = found if links is None else links.unionByName(found)
+        if name == "one" and not found.isEmpty():
+            known = found if groups is None else found.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b")))
+            groups = connected_components(known)
+    return links
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """The near-duplicate group of every row of ``docs`` (doc_id, text).
 
@@ -176,7 +265,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     texts = spark.read.parquet(f"{folder}/texts")
     met = first.join(texts.select("id").distinct(), "id")
 
-    links, groups, left = None, None, None
+    links, groups, left, crowded = None, None, None, None
     for step in range(TREES + LEVELS - 1):
         rows = met.select("id", "tokens").withColumn("tree", F.lit(step)).withColumn("level", F.lit(0)) \
             .withColumn("node", F.lit(step).cast("long")) if step < TREES else None
@@ -185,21 +274,31 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         if rows is None:
             break
         rows = _children(rows)
-        label = F.col("id") if groups is None else F.coalesce("component", "id")
-        if groups is not None:
-            rows = rows.join(groups, "id", "left")
         path = f"{folder}/step{step}"
-        _open_nodes(rows.select("id", "tokens", "tree", "level", "node", label.alias("label"))).write.parquet(f"{path}/nodes")
+        _open_nodes(_with_label(rows, groups)).write.parquet(f"{path}/nodes")
         nodes = spark.read.parquet(f"{path}/nodes")
         _compare(nodes, texts).write.parquet(f"{path}/links")
         found = spark.read.parquet(f"{path}/links")
         links = found if links is None else links.unionByName(found)
         if not found.isEmpty():
             groups = connected_components(links)
-        left = nodes.where((F.col("size") > NODE_DOCUMENTS) & (F.col("level") < LEVELS)).select("id", "tokens", "tree", "level", "node")
+        large = nodes.where(F.col("size") > NODE_DOCUMENTS)
+        last = large.where(F.col("level") == LEVELS).select("node", "id")
+        crowded = last if crowded is None else crowded.unionByName(last)
+        left = large.where(F.col("level") < LEVELS).select("id", "tokens", "tree", "level", "node")
         if left.isEmpty():
             left = None
 
+    # Large nodes that branch no further, if documents of theirs are still apart.
+    crowded = _with_label(crowded, groups)
+    apart = crowded.groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    texts.join(crowded.join(apart, "node").select("id").distinct(), "id").write.parquet(f"{folder}/crowded")
+    crowded = spark.read.parquet(f"{folder}/crowded")
+    if not crowded.isEmpty():
+        found = link_by_rare_shingles(crowded, groups, folder)
+        if not found.isEmpty():
+            groups = connected_components(links.unionByName(found))
+
     owner = first.select("digest", "id")
     owner = owner.withColumn("component", F.col("id")) if groups is None else \
         owner.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -58,14 +58,39 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         (k, len(some), low[k], low[k] == k) for k, some in enumerate(sets)]
 
 
-def test_large_nodes_are_compared_in_full_at_the_last_level(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "NODE_DOCUMENTS", 8)
+def template_family(n: int) -> list[str]:
+    """Texts with 70% of their shingles in common, and each two neighbours 77%."""
     template = " ".join(f"t{k}" for k in range(80))
-    # Documents have 70% of their shingles in common, and each two neighbours 77%.
-    texts = [(k, " ".join([template, *(f"pair{k // 2}x{j}" for j in range(4)), *(f"own{k}x{j}" for j in range(12))])) for k in range(40)]
-    rows = spark.createDataFrame([(1, k, near_duplicates.LEVELS, 40, 0) for k, _ in texts], "node long, id long, level int, size long, first long")
-    links = near_duplicates._compare(rows, spark.createDataFrame(texts, "id long, text string")).collect()
-    assert {(min(link), max(link)) for link in links} == {(k, k + 1) for k in range(0, 40, 2)}
+    return [" ".join([template, *(f"pair{k // 2}x{j}" for j in range(4)), *(f"own{k}x{j}" for j in range(12))]) for k in range(n)]
+
+
+def test_template_family_larger_than_several_nodes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_DOCUMENTS", 8)
+    found = near_duplicates.group_near_duplicates(table(spark, template_family(200))).collect()
+    assert {row.doc_id: row.component_id for row in found} == {k: k // 2 * 2 for k in range(200)}
+
+
+def test_rare_shingles_link_all_that_is_apart(spark, scratch_dir):
+    texts = spark.createDataFrame(list(enumerate(template_family(40))), "id long, text string")
+    links = near_duplicates.link_by_rare_shingles(texts, None, f"{scratch_dir}/apart").collect()
+    assert {tuple(link) for link in links} == {(k, k + 1) for k in range(0, 40, 2)}
+    groups = spark.createDataFrame([(k, k // 2 * 2) for k in range(2, 40)], "id long, component long")
+    links = near_duplicates.link_by_rare_shingles(texts, groups, f"{scratch_dir}/known").collect()
+    assert {tuple(link) for link in links} == {(0, 1)}
+
+
+def test_similar_sets_of_any_sizes_share_a_rare_shingle(spark):
+    dice = random.Random(9)
+    bases = [prose(k, 60).split() for k in range(30)]
+    texts = [" ".join(base[dice.randrange(12):60 - dice.randrange(12)]) for base in bases for _ in range(4)]
+    rows = near_duplicates.rare_shingles(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).collect()
+    keys = [{row.key: row.place for row in rows if row.id == k} for k in range(len(texts))]
+    sets = [set(near_duplicates.shingle_set(text).tolist()) for text in texts]
+    near = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(near) > 30 and len({abs(len(sets[a]) - len(sets[b])) for a, b in near}) > 3
+    for a, b in near:
+        assert any(175 * min(len(sets[a]) - keys[a][key], len(sets[b]) - keys[b][key]) >= 75 * (len(sets[a]) + len(sets[b]))
+                   for key in keys[a].keys() & keys[b].keys())
 
 
 def test_embedding_groups_equal_brute_force(spark, monkeypatch):
