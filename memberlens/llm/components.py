@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        down = larger.where("a <> b").distinct()
+        down = larger.where("a <> b")  # repeated links do no harm until the round's end
         low = down.groupBy("a").agg(F.min("b").alias("low"))
         smaller = down.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         down = smaller.unionByName(low.withColumnRenamed("low", "b")).distinct().checkpoint()

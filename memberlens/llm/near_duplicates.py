@@ -266,9 +266,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     met = first.join(texts.select("id").distinct(), "id")
 
     links, groups, left, crowded = None, None, None, None
-    for step in range(TREES + LEVELS - 1):
-        rows = met.select("id", "tokens").withColumn("tree", F.lit(step)).withColumn("level", F.lit(0)) \
-            .withColumn("node", F.lit(step).cast("long")) if step < TREES else None
+    for step in range(LEVELS + 1):
+        # The first tree finds nearly all groups; the others, started together, have few documents left.
+        trees = [range(1), range(1, TREES)][step] if step < 2 else []
+        rows = met.select("id", "tokens", F.explode(F.array(*map(F.lit, trees))).alias("tree")).withColumn("level", F.lit(0)) \
+            .withColumn("node", F.col("tree").cast("long")) if trees else None
         if left is not None:  # large nodes of the step before branch further
             rows = left if rows is None else rows.unionByName(left)
         if rows is None:
