@@ -149,6 +149,13 @@ def test_book_length_lines_share_windows(spark):
     assert len(found[1] & found[2]) > 0.9 * len(found[1]) > 0
 
 
+def test_windows_are_shuffled_once(spark):
+    lines = spark.createDataFrame([(k, f"{prose(k % 5, 30)} {k}") for k in range(10)], "line long, text string")
+    keys = duplicate_lines._keys(lines)
+    assert {row.low.line for row in keys.collect()} == set(range(5))
+    assert keys._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
 def test_equal_rows_do_not_hide_an_edited_line(spark):
     lines = [prose(k, 100) for k in range(5)]
     copies = [f"{line} x" for line in lines]
