@@ -165,8 +165,8 @@ def _bucket_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def rare_shingles(texts: DataFrame) -> DataFrame:
-    """id, size of the set, key and place (from 0) of the rarest shingles of ``texts`` (id, text).
+def _rarest(texts: DataFrame) -> DataFrame:
+    """id, size of the set and its rarest shingles, ``keys``, of each of ``texts`` (id, text).
 
     All sets are put in the same order, shingles of rare buckets first.  Of two similar
     sets the larger has at most a quarter of its shingles to itself, so the first one that
@@ -179,10 +179,19 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
             shingles = shingle_set(text)
             size = len(shingles)
             order = np.lexsort((shingles, counts.value[_bucket(shingles)]))[:size * (100 - SIMILAR) // 100 + 1]
-            for place, key in enumerate(shingles[order].astype(np.int64).tolist()):
-                yield name, size, key, place
+            yield name, size, shingles[order].astype(np.int64).tolist()
+
+    return map_batches(texts.select("id", "text"), rows, "id long, size long, keys array<long>")
+
 
-    return map_batches(texts.select("id", "text"), rows, "id long, size long, key long, place long")
+def _one_by_one(rarest: DataFrame) -> DataFrame:
+    """A row with key and place (from 0) for each of the ``keys``."""
+    return rarest.select("*", F.posexplode("keys").alias("place", "key")).drop("keys")
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """id, size of the set, key and place (from 0) of the rarest shingles of ``texts`` (id, text)."""
+    return _one_by_one(_rarest(texts)).select("id", "size", "key", "place")
 
 
 def _with_label(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -192,6 +201,12 @@ def _with_label(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
     return rows.join(groups, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
 
 
+def _with_groups(links: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``links`` (a, b) and one from each member of ``groups`` to its smallest id."""
+    return links if groups is None else links.unionByName(
+        groups.where("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b")))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets are similar."""
     def rows(columns: list[list]) -> Iterator[tuple]:
@@ -213,10 +228,10 @@ def link_by_rare_shingles(texts: DataFrame, groups: DataFrame | None, folder: st
     others are held against one of those; then what is still apart is compared pair by pair.
     """
     spark = texts.sparkSession
-    rare_shingles(texts).write.parquet(f"{folder}/rare")
+    _rarest(texts).write.parquet(f"{folder}/rare")
     rare, links = spark.read.parquet(f"{folder}/rare"), None
     for name in ("one", "all"):
-        rows = _with_label(rare, groups)
+        rows = _one_by_one(_with_label(rare, groups))
         keys = (rows.groupBy("key", "label").agg(F.count("*").alias("n"), F.min("id").alias("lead"))
                 .groupBy("key").agg(F.max(F.struct("n", "label", "lead")).alias("top"), F.count("*").alias("labels"))
                 .where("labels > 1").select("key", "top.label", "top.lead").withColumnRenamed("label", "top"))
@@ -233,8 +248,7 @@ def link_by_rare_shingles(texts: DataFrame, groups: DataFrame | None, folder: st
         found = spark.read.parquet(f"{folder}/{name}/links")
         links = found if links is None else links.unionByName(found)
         if name == "one" and not found.isEmpty():
-            known = found if groups is None else found.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b")))
-            groups = connected_components(known)
+            groups = connected_components(_with_groups(found, groups))
     return links
 
 
@@ -265,7 +279,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     texts = spark.read.parquet(f"{folder}/texts")
     met = first.join(texts.select("id").distinct(), "id")
 
-    links, groups, left, crowded = None, None, None, None
+    groups, left, crowded = None, None, None
     for step in range(LEVELS + 1):
         # The first tree finds nearly all groups; the others, started together, have few documents left.
         trees = [range(1), range(1, TREES)][step] if step < 2 else []
@@ -275,15 +289,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
             rows = left if rows is None else rows.unionByName(left)
         if rows is None:
             break
-        rows = _children(rows)
         path = f"{folder}/step{step}"
-        _open_nodes(_with_label(rows, groups)).write.parquet(f"{path}/nodes")
+        _open_nodes(_children(_with_label(rows, groups))).write.parquet(f"{path}/nodes")
         nodes = spark.read.parquet(f"{path}/nodes")
         _compare(nodes, texts).write.parquet(f"{path}/links")
         found = spark.read.parquet(f"{path}/links")
-        links = found if links is None else links.unionByName(found)
         if not found.isEmpty():
-            groups = connected_components(links)
+            groups = connected_components(_with_groups(found, groups))
         large = nodes.where(F.col("size") > NODE_DOCUMENTS)
         last = large.where(F.col("level") == LEVELS).select("node", "id")
         crowded = last if crowded is None else crowded.unionByName(last)
@@ -299,7 +311,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     if not crowded.isEmpty():
         found = link_by_rare_shingles(crowded, groups, folder)
         if not found.isEmpty():
-            groups = connected_components(links.unionByName(found))
+            groups = connected_components(_with_groups(found, groups))
 
     owner = first.select("digest", "id")
     owner = owner.withColumn("component", F.col("id")) if groups is None else \

@@ -37,6 +37,14 @@ def test_connected_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
+def test_links_to_the_smallest_id_take_one_round(spark, monkeypatch):
+    links = spark.createDataFrame([(k, k // 10 * 10) for k in range(100)], "a long, b long")
+    cuts, checkpoint = [], type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda df: cuts.append(1) or checkpoint(df))
+    found = dict(map(tuple, connected_components(links).collect()))
+    assert found == {k: k // 10 * 10 for k in range(100)} and len(cuts) == 2
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "NODE_DOCUMENTS", 8)  # so that nodes branch and are cut into blocks
     dice, texts = random.Random(2), list(ODD_TEXTS)
