@@ -26,6 +26,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _NEVER = 1 << 62
 #: Stands for the last token of the empty prefix.
 START = -1
+#: Bytes at the start of a piece whose table is kept, and how many such starts are.
+HEAD, KEPT_HEADS = 6, 100_000
 
 
 def load_ranks(text: str) -> dict[bytes, int]:
@@ -42,6 +44,7 @@ class PrefixEncoding:
         self.longest = max(map(len, ranks))
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.borders: dict[tuple[int, int], bool] = {}
+        self.heads: dict[bytes, tuple[int, ...]] = {}
 
     def _merged(self, data: bytes, down_to: int) -> list[bytes]:
         """The parts of ``data`` after merging lowest ranks first until ``down_to`` are left."""
@@ -122,7 +125,20 @@ class PrefixEncoding:
     def piece_ids(self, data: bytes) -> list[int]:
         """The ids of one piece of the split pattern; a piece that is a token is that token."""
         whole = self.ranks.get(data)
-        return [whole] if whole is not None else PrefixTable(self, data).ids()
+        if whole is not None:
+            return [whole]
+        # Many pieces begin alike, and what follows doesn't change the table of the start.
+        head = data[:HEAD]
+        table = PrefixTable(self)
+        if (last := self.heads.get(head)) is None:
+            table.append(head)
+            if len(self.heads) >= KEPT_HEADS:
+                self.heads.clear()
+            self.heads[head] = tuple(table.last)
+        else:
+            table.data, table.last = head, list(last)
+        table.append(data[HEAD:])
+        return table.ids()
 
 
 class PrefixTable:

@@ -135,6 +135,17 @@ def test_prefix_encoding_equals_the_library(ranks, merges):
         assert encoder.decode(ids) == (text or "").encode()
 
 
+def test_pieces_that_begin_alike_share_their_start(ranks):
+    encoding, filled = prefix_bpe.PrefixEncoding(ranks), []
+    extend = encoding.extend
+    encoding.extend = lambda data, last, upto: filled.append(upto + 1 - len(last)) or extend(data, last, upto)
+    first, second = b" qzxvkwjq", b" qzxvkpqfzz"
+    encoding.piece_ids(first)
+    filled.clear()
+    ids = encoding.piece_ids(second)
+    assert sum(filled) == len(second) - prefix_bpe.HEAD and ids == prefix_bpe.PrefixTable(encoding, second).ids()
+
+
 def test_prefix_table_appends_and_edits(ranks, merges):
     encoding = prefix_bpe.PrefixEncoding(ranks)
     dice = random.Random(4)
