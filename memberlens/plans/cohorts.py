@@ -54,8 +54,9 @@ def trial_cohort(t: ShopTables, payment: str, today_utc: date) -> DataFrame:
                                       & F.col("customer_id").isNotNull())
     firsts = regs.groupBy(F.col("customer_id").alias("r_customer")).agg(
         F.min("trial_sub_id").alias("min_trial_id"))
+    # Both sides grow with the customers, so neither is broadcast, however well its files compress.
     paired = (t.member_subscription
-              .join(firsts, F.col("customer_id") == F.col("r_customer"))
+              .join(firsts.hint("merge"), F.col("customer_id") == F.col("r_customer"))
               .where(F.col("id") >= F.col("min_trial_id")))
     start = local_date(F.col("start_date"))
     # least() passes over nulls, but a subscription without an end covers no days.

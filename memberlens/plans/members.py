@@ -70,9 +70,10 @@ def new_subscriptions_by_type(spark: SparkSession, source, as_of: date | None =
                .select(F.col("order_code").alias("charged_code")).distinct())
     recent = subs.where((F.col("date") >= F.lit(rolling_week_start(as_of)))
                         & (F.col("date") <= F.lit(as_of)))
+    # Both grow with the customers, so neither is broadcast, however well its files compress.
     ranked = (recent
-              .join(firsts, F.col("customer_id").eqNullSafe(F.col("first_customer")), "left")
-              .join(charged, F.col("order_code") == F.col("charged_code"), "left"))
+              .join(firsts.hint("merge"), F.col("customer_id").eqNullSafe(F.col("first_customer")), "left")
+              .join(charged.hint("merge"), F.col("order_code") == F.col("charged_code"), "left"))
     first = F.col("iosyearweek") == F.col("first_week")
     auto = F.col("charged_code").isNotNull()
     kind = (F.when(first & auto, F.lit("New subscriber - CC"))
@@ -207,7 +208,7 @@ def flag_first_month(slice_rows: DataFrame) -> DataFrame:
     firsts = (slice_rows.where(F.col("type") == NEW_SUBSCRIPTION)
               .groupBy(F.col("customer_id").alias("f_customer"))
               .agg(F.min("created_date").alias("first_created")))
-    joined = slice_rows.join(firsts, F.col("customer_id").eqNullSafe(F.col("f_customer")), "left")
+    joined = slice_rows.join(firsts.hint("merge"), F.col("customer_id").eqNullSafe(F.col("f_customer")), "left")
     flag = ((F.col("created_date") == F.col("first_created"))
             & (F.col("date") == F.date_add(F.col("created_date"), 30)))
     return joined.drop("f_customer").withColumn(

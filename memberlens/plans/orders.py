@@ -90,7 +90,8 @@ def _matched_orders(t: ShopTables, as_of: date, express_only: bool) -> DataFrame
                       F.when(F.col("type") == DEACTIVE, 0).otherwise(1).alias("is_active"))
               .distinct())
     orders = completed_orders(t, monday - days(49), monday - days(1), express_only)
-    return (orders.join(listed, (F.col("customer_id") == F.col("l_customer"))
+    # The list compresses so well that Spark would take it for small enough to broadcast.
+    return (orders.join(listed.hint("merge"), (F.col("customer_id") == F.col("l_customer"))
                         & (F.col("order_date") == F.col("l_date")))
             .select("order_no", "customer_id", "order_date", "is_active").distinct())
 

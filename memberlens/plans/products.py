@@ -3,8 +3,8 @@ between warehouses so that more of them can deliver fast.
 
 Plan notes: the attribute filter becomes a left-semi join against the distinct product
 ids having the attribute (so a product with several store-view rows is not repeated),
-and Spark broadcasts the warehouse and product dimensions only where their size in bytes is
-below its threshold.
+and Spark broadcasts the warehouse dimension only where its size in bytes is below its
+threshold.  Products are many and their files compress well, so they are never broadcast.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ def eligible_products_by_warehouse(spark: SparkSession, source) -> DataFrame:
                 .select(F.col("product_id").alias("e_product")).distinct())
     stock = (t.stock_item.where(F.col("qty_available") >= MIN_QTY)
              .select("warehouse_id", "product_id")
-             .join(eligible, F.col("product_id") == F.col("e_product"), "left_semi"))
+             .join(eligible.hint("merge"), F.col("product_id") == F.col("e_product"), "left_semi"))
     warehouses = (
         t.warehouse_dim.select(F.col("id").alias("wh_id"), "name", "code"))
     products = t.product_dim.select(F.col("product_id").alias("p_product"), "seller_id")
     joined = (stock.join(warehouses, F.col("warehouse_id") == F.col("wh_id"), "left")
-              .join(products, F.col("product_id") == F.col("p_product"), "left"))
+              .join(products.hint("merge"), F.col("product_id") == F.col("p_product"), "left"))
     seller = F.when(F.col("seller_id") == OWN_SELLER, F.lit("1P")).otherwise(F.lit("3P"))
     return (joined.groupBy("warehouse_id", "name", "code", seller.alias("seller"))
             .agg(F.count(F.lit(1)).alias("Number_of_product_id")))

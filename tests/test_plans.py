@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from memberlens.plans import cohorts, delivery, kpi, members, orders, traffic, trials
+from memberlens.plans import cohorts, delivery, kpi, members, orders, products, traffic, trials
+from memberlens.plans.common import setup
 
 BAD_NODES = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
 
@@ -39,3 +40,12 @@ def test_shard_bounds_reach_parquet(spark, small_dir):
 def test_top_k_is_cut_before_the_shuffle(spark, small_dir):
     text = plan_text(orders.top_order_customers_weekly(spark, small_dir))
     assert "WindowGroupLimit" in text
+
+
+def test_tables_that_grow_with_customers_are_not_broadcast(spark, small_dir):
+    t, as_of = setup(spark, small_dir, None)
+    for df in (orders._matched_orders(t, as_of, True), cohorts.trial_cohort(t, "all", as_of),
+               members.new_subscriptions_by_type(spark, t, as_of), members.member_week_rows(t, as_of)):
+        assert "Broadcast" not in plan_text(df)
+    # Only the warehouses.
+    assert plan_text(products.eligible_products_by_warehouse(spark, t)).count("BroadcastExchange") <= 1
