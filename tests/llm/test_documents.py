@@ -164,6 +164,22 @@ def test_windows_are_shuffled_once(spark):
     assert keys._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
 
 
+def test_common_passages_elsewhere_in_a_line_make_no_pairs(spark):
+    passage, rest = prose(1, 20)[:80], [prose(k, 60).replace(".", "") for k in range(2, 6)]
+    lines = [passage + " " + rest[0][:300], rest[1][:300] + " " + passage, passage + " " + rest[2][:300]]
+    keys = duplicate_lines.line_windows(spark.createDataFrame(list(enumerate(lines)), "line long, text string"))
+    other = keys.select("key", *(keys[name].alias(f"{name}_b") for name in ("line", "length", "at")))
+    pairs = keys.join(other, "key").where("line < line_b").where(duplicate_lines._may_equal("length", "length_b", "at", "at_b"))
+    assert {(row.line, row.line_b) for row in pairs.collect()} == {(0, 2)}
+
+
+def test_long_lines_keep_few_windows_but_not_of_short_words_only(spark):
+    lines = [prose(1, 300).replace(".", ""), " ".join(f"{k % 7}{k % 5} {'abcdefg'[k % 7]}" for k in range(40)).replace("1", "b")]
+    found = spark.createDataFrame(list(enumerate(lines)), "line long, text string")
+    counts = {row.line: row["count"] for row in duplicate_lines.line_windows(found).groupBy("line").count().collect()}
+    assert 20 < counts[0] < 150 and counts[1] > 20
+
+
 def test_equal_rows_do_not_hide_an_edited_line(spark):
     lines = [prose(k, 100) for k in range(5)]
     copies = [f"{line} x" for line in lines]
