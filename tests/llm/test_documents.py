@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from memberlens.llm import (duplicate_lines, embedding_duplicates, language, near_duplicates, perplexity, privacy, quality)
 from memberlens.llm.components import connected_components
@@ -293,6 +294,35 @@ def test_scores_beat_word_frequencies(spark, scratch_dir, monkeypatch, common):
     assert sum(row.score for row in held) > 0.8 * sum(row.base_score for row in held)
 
 
+def test_rare_words_have_contexts_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "COMMON", 30)
+    monkeypatch.setattr(perplexity, "SYMBOLS", 5)
+    monkeypatch.setattr(perplexity, "PAIRS", 10)
+    dice = random.Random(7)
+    texts = [" ".join(f"{prose(dice.randrange(9), 2)} first{k} second{k}" for k in dice.choices(range(60), k=20)) for _ in range(60)]
+    texts += [" ".join(f"first{k} second{k}" for k in range(60)), " ".join(f"first{k} second{59 - k}" for k in range(60))]
+    found = perplexity.score_documents(table(spark, texts), F.col("doc_id") < 60).collect()
+    together, apart = (next(row for row in found if row.doc_id == k) for k in (60, 61))
+    assert abs(together.base_score - apart.base_score) < 1e-6 and together.score > apart.score + 30
+
+
+@pytest.mark.parametrize("common", [1 << 18, 30])
+def test_chances_after_a_word_add_up_to_one(spark, scratch_dir, monkeypatch, common):
+    monkeypatch.setattr(perplexity, "COMMON", common)
+    docs = table(spark, [prose(k % 50, 40) for k in range(80)]).select("text", F.lit(True).alias("learned"))
+    model, pairs, rare, _ = perplexity.fit_model(docs, f"{scratch_dir}/model")
+    words = {code: (int(n), int(after), int(serving)) for code, (n, after, serving) in enumerate(zip(model.counts, model.after, model.serving))}
+    words |= {row.word: (row.n, row.after, row.serving) for row in rare.collect()}
+    chances = model.chance(np.array([serving for *_, serving in words.values()] + [0]))
+    assert len(words) == model.kinds and abs(chances.sum() - 1) < 1e-6
+    stored = Counter()
+    for row in pairs.collect():
+        stored[row.context] += row.n - row.tables
+    # What tables take from a word's customers is what the parent shares out.
+    assert all(after == n - stored[code] > 0 for code, (n, after, _) in words.items())
+
+
+
 def test_empty_tables(spark, scratch_dir):
     docs, vectors = table(spark, []), spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
